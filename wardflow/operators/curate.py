@@ -183,16 +183,24 @@ def daily_ward_context(capacity: DataFrame, workforce: DataFrame, issues: DataFr
     )
 
 
+def ward_day_context(context: DataFrame) -> DataFrame:
+    """One context row per (ward, day): the one with the smallest workforce record."""
+    return (context.where(F.col("ward_id").isNotNull() & F.col("record_date").isNotNull())
+            .groupBy("ward_id", "record_date")
+            .agg(F.min_by(F.struct("occupancy_rate", "staff_to_bed_ratio", "vacancy_rate"),
+                          F.col("workforce_record_id")).alias("_m"))
+            .select(F.col("ward_id").alias("_ward"), F.col("record_date").alias("_day"),
+                    F.lit(True).alias("_found"), "_m"))
+
+
+def _attach_context(admissions: DataFrame, ward_days: DataFrame) -> DataFrame:
+    return admissions.join(ward_days, (F.col("ward_id") == F.col("_ward"))
+                           & (F.to_date("admission_datetime") == F.col("_day")), "left")
+
+
 def admission_ward_context(trusted: DataFrame, context: DataFrame) -> DataFrame:
     """Same-day ward context per admission; the smallest workforce record wins."""
-    ctx = (context.where(F.col("ward_id").isNotNull() & F.col("record_date").isNotNull())
-           .groupBy("ward_id", "record_date")
-           .agg(F.min_by(F.struct("occupancy_rate", "staff_to_bed_ratio", "vacancy_rate"),
-                         F.col("workforce_record_id")).alias("_m"))
-           .select(F.col("ward_id").alias("_ward"), F.col("record_date").alias("_day"),
-                   F.lit(True).alias("_found"), "_m"))
-    joined = trusted.join(ctx, (F.col("ward_id") == F.col("_ward"))
-                          & (F.to_date("admission_datetime") == F.col("_day")), "left")
+    joined = _attach_context(trusted, ward_day_context(context))
     found = F.coalesce(F.col("_found"), F.lit(False))
     return joined.select(
         "admission_id", "ward_id", F.to_date("admission_datetime").alias("context_date"),
@@ -215,18 +223,27 @@ MODEL_SOURCE_COLUMNS = (
 )
 
 
-def model_source(trusted: DataFrame, summary: DataFrame, adm_context: DataFrame,
+def model_source(trusted: DataFrame, summary: DataFrame, context: DataFrame,
                  first_outcomes: DataFrame, dataset_version: str, build_id: str) -> DataFrame:
-    """Governed one-row-per-admission modelling source."""
+    """Governed one-row-per-admission modelling source.
+
+    ``context`` is the daily ward context; it is reduced to one row per ward
+    and day and joined straight onto the trusted admissions, so the trusted
+    chain is planned once.
+    """
     s = summary.select("admission_id", "primary_diagnosis_group", "primary_diagnosis_complexity",
                        "diagnosis_count", "secondary_diagnosis_count", F.lit(True).alias("_has_summary"))
-    c = adm_context.select("admission_id", "occupancy_rate", "staff_to_bed_ratio", "context_available")
     o = first_outcomes.select("admission_id", "length_of_stay_days", "long_stay_flag",
                               F.col("governed_long_stay").alias("target"), F.lit(True).alias("_has_outcome"))
-    df = trusted.join(s, "admission_id", "left").join(c, "admission_id", "left").join(o, "admission_id", "left")
+    df = _attach_context(trusted, ward_day_context(context)).withColumns({
+        "occupancy_rate": F.col("_m.occupancy_rate"),
+        "staff_to_bed_ratio": F.col("_m.staff_to_bed_ratio"),
+        "context_available": F.coalesce(F.col("_found"), F.lit(False)),
+    })
+    df = df.join(s, "admission_id", "left").join(o, "admission_id", "left")
     eligibility = (F.when(F.col("_has_summary").isNull(), "no_diagnosis_summary")
                    .when(F.col("_has_outcome").isNull(), "no_outcome")
-                   .when(~F.coalesce(F.col("context_available"), F.lit(False)), "no_ward_context")
+                   .when(~F.col("context_available"), "no_ward_context")
                    .otherwise("eligible"))
     df = df.withColumns({
         "admission_hour": F.hour("admission_datetime"),

@@ -64,7 +64,7 @@ class CuratedBuild:
 
     @cached_property
     def model_source(self) -> DataFrame:
-        return curate.model_source(self.trusted, self.diagnosis_summary, self.admission_context,
+        return curate.model_source(self.trusted, self.diagnosis_summary, self.daily_context,
                                    self.first_outcomes, self.dataset_version, self.build_id)
 
     @cached_property
