@@ -20,7 +20,7 @@ from wardflow.operators import features as feat
 from wardflow.operators import metrics, models
 from wardflow.operators.quality import table_fingerprint
 from wardflow.plans.curated import CuratedBuild
-from wardflow.sources.sinks import new_run_dir, write_dataset
+from wardflow.sources.sinks import checkpointed, new_run_dir, write_dataset
 
 ID_COLUMNS = ("admission_id", "patient_id", "admission_datetime")
 FAMILY_ORDER = {"logistic": 0, "random_forest": 1, "boosted_trees": 2}
@@ -36,8 +36,7 @@ class ModellingRun:
         """Eligible model-source rows with calendar features and their split."""
         split = self.build.grouped_split
         cal = temporal_columns("admission_datetime")
-        return split.withColumns({k: v for k, v in cal.items() if k != "admission_hour"}).persist(
-            StorageLevel.MEMORY_AND_DISK)
+        return checkpointed(split.withColumns({k: v for k, v in cal.items() if k != "admission_hour"}))
 
     @cached_property
     def train_rows(self) -> DataFrame:
@@ -51,7 +50,7 @@ class ModellingRun:
     def matrix(self) -> DataFrame:
         cols = self.state.transform_columns()
         m = self.source.select(*ID_COLUMNS, "split", F.col("target").cast("boolean").alias("target"), *cols)
-        return m.persist(StorageLevel.MEMORY_AND_DISK)
+        return checkpointed(m)
 
     @cached_property
     def feature_names(self) -> list[str]:

@@ -15,6 +15,7 @@ from wardflow.operators import drift
 from wardflow.operators.ordering import global_position
 from wardflow.plans.curated import CuratedBuild
 from wardflow.plans.evaluation import first_scores
+from wardflow.sources.sinks import checkpointed
 from wardflow.sources.tables import first_per_key, read_source
 
 NUMERIC = ("age", "initial_news2_score", "deprivation_decile", "occupancy_rate", "probability")
@@ -52,7 +53,7 @@ class MonitoringRun:
         b = CuratedBuild(self.spark, self.data_dir)
         w = assemble_window_from(read_source(self.spark, self.data_dir, "window_scores"), b.model_source,
                                  read_source(self.spark, self.data_dir, "outcomes", True))
-        return w.persist(StorageLevel.MEMORY_AND_DISK)
+        return checkpointed(w)
 
     @cached_property
     def baseline_rows(self) -> DataFrame:
