@@ -143,11 +143,15 @@ def trusted_patient_admissions(patients: DataFrame, admissions: DataFrame, issue
     return adms.join(pats, "patient_id", "inner").select(*ADMISSION_COLUMNS, *PATIENT_COLUMNS)
 
 
+def summary_input(diagnoses: DataFrame, issues: DataFrame) -> DataFrame:
+    """Diagnoses that feed the per-admission summary: ledger orphans removed."""
+    return diagnoses.join(ledger_keys(issues, issue_type="orphan_diagnosis"),
+                          F.col("diagnosis_id") == F.col("_ledger_key"), "left_anti")
+
+
 def diagnosis_summary(diagnoses: DataFrame, issues: DataFrame) -> DataFrame:
     """Per admission: primary group and complexity, counts and any-untrusted flag."""
-    kept = diagnoses.join(ledger_keys(issues, issue_type="orphan_diagnosis"),
-                          F.col("diagnosis_id") == F.col("_ledger_key"), "left_anti")
-    kept = flag_listed(kept, F.col("diagnosis_id"), ledger_keys(issues, "diagnoses"), "_untrusted")
+    kept = flag_listed(summary_input(diagnoses, issues), F.col("diagnosis_id"), ledger_keys(issues, "diagnoses"), "_untrusted")
     primary = F.col("primary_diagnosis_flag") == F.lit(True)
     return (kept.where(F.col("admission_id").isNotNull())
             .groupBy("admission_id")
