@@ -26,6 +26,9 @@ DECILES = [k / 10 for k in range(11)]
 PERCENTS = [k / 100 for k in range(101)]
 
 
+BASELINE_GROUP = "baseline"
+
+
 def unpivot(df: DataFrame, keys: Sequence[str], features: Sequence[str], cast: str) -> DataFrame:
     return df.select(*keys, F.explode(F.array(*[
         F.struct(F.lit(f).alias("feature"), F.col(f).cast(cast).alias("value")) for f in features
@@ -130,8 +133,12 @@ def numeric_drift(windows: DataFrame, baseline_rows: DataFrame, reference: DataF
     ks = cdf.groupBy("window_id", "feature").agg(F.max(gap).alias("ks"))
 
     # Wasserstein over 101 exact quantiles, normalised by the baseline range.
-    wq = exact_percentiles(w_long, ["window_id", "feature"], "value", PERCENTS).withColumnRenamed("value", "wv")
-    bq = exact_percentiles(b_long, ["feature"], "value", PERCENTS).withColumnRenamed("value", "bv")
+    # One percentile pass for windows and baseline: the baseline is a group of
+    # its own under a window id that no yyyy-MM window can take.
+    both = w_long.unionByName(b_long.withColumn("window_id", F.lit(BASELINE_GROUP)))
+    q = exact_percentiles(both, ["window_id", "feature"], "value", PERCENTS)
+    wq = q.where(F.col("window_id") != BASELINE_GROUP).withColumnRenamed("value", "wv")
+    bq = q.where(F.col("window_id") == BASELINE_GROUP).select("feature", "q", F.col("value").alias("bv"))
     wd = wq.join(bq, ["feature", "q"]).groupBy("window_id", "feature").agg(
         F.avg(F.abs(F.col("wv") - F.col("bv"))).alias("_wd"))
     w_med = wq.where(F.col("q") == 0.5).select("window_id", "feature", F.col("wv").alias("w_median"))

@@ -15,7 +15,7 @@ from wardflow.operators import drift
 from wardflow.operators.ordering import global_position
 from wardflow.plans.curated import CuratedBuild
 from wardflow.plans.evaluation import first_scores
-from wardflow.sources.sinks import checkpointed
+from wardflow.sources.sinks import checkpointed, new_run_dir, path_exists, shared_root, write_evidence
 from wardflow.sources.tables import first_per_key, read_source
 
 NUMERIC = ("age", "initial_news2_score", "deprivation_decile", "occupancy_rate", "probability")
@@ -208,8 +208,25 @@ def calibration_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return MonitoringRun(spark, data_dir).performance_and_calibration[1]
 
 
-def monitor_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    return MonitoringRun(spark, data_dir).decisions()
+def monitor_window(spark: SparkSession, data_dir: str, baseline_dir: str | None = None) -> DataFrame:
+    """Decision per window.  Each section's rows and the de-duplicated alerts
+    are written under a fresh run folder; the baseline is written once to
+    ``baseline_dir`` (default: the shared folder) and kept on later runs."""
+    run = MonitoringRun(spark, data_dir)
+    run_dir = new_run_dir(spark, "monitoring")
+    perf, cal = run.performance_and_calibration
+    sections = {"schema": run.schema(), "missingness": run.missingness(), "numeric": run.numeric(),
+                "categorical": run.categorical(), "prediction": run.prediction(), "performance": perf,
+                "calibration": cal, "operational": run.operational()}
+    write_evidence({f"sections/{k}": v for k, v in sections.items()}, run_dir)
+    status = run.section_status().persist(StorageLevel.MEMORY_AND_DISK)
+    decisions = run.decisions()
+    write_evidence({"alerts": alerts_from_sections(status), "decisions": decisions}, run_dir)
+    baseline_dir = baseline_dir or f"{shared_root(spark)}/monitoring_baseline"
+    if not path_exists(spark, baseline_dir):
+        run.baseline().write.mode("errorifexists").parquet(baseline_dir)
+    return spark.read.json(f"{run_dir}/decisions", schema="window_id string, critical_sections int, "
+                                                          "warning_sections int, decision string")
 
 
 def drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
