@@ -99,3 +99,22 @@ def test_stream_scoring_equals_batch_event_log(spark, odd, tmp_path):
     n = read_source(spark, odd, "scoring_requests").count()
     assert got.count() == again.count() == n
     assert sorted(map(str, got.select(*cols).collect())) == sorted(map(str, want.collect()))
+
+
+def test_stream_operational_resumes_when_new_files_land(spark, sf001, tmp_path):
+    # Files land in log order, as a serving log grows; lateness stays within
+    # the watermark, so nothing is dropped.
+    events = read_source(spark, sf001, "prediction_events", True)
+    cut = int(events.count() * 0.6)
+    first = events.where(F.col("_source_row") < cut).drop("_source_file", "_source_row")
+    second = events.where(F.col("_source_row") >= cut).drop("_source_file", "_source_row")
+    data_dir = str(tmp_path / "data")
+    log = f"{data_dir}/prediction_events.parquet"
+    first.write.parquet(log)
+    out, ckpt = str(tmp_path / "w"), str(tmp_path / "c")
+    streams.stream_operational(spark, data_dir, out, ckpt)
+    second.write.mode("append").parquet(log)
+    resumed = streams.stream_operational(spark, data_dir, out, ckpt)
+    cols = ["window_start", "events", "errors", "latency_p95"]
+    batch = _batch_operational(spark, sf001).select(*cols)
+    assert sorted(tuple(r) for r in resumed.select(*cols).collect()) == sorted(tuple(r) for r in batch.collect())
