@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -138,43 +139,61 @@ def fit_calibrators(validation: DataFrame, p: str = "p", label: str = "label",
     return table, cals, chosen
 
 
-def permutation_importance(model: Model, validation: DataFrame, features: Sequence[str], id_col: str,
-                           label: str = "target", repeats: int = 20, seed: int = SEED) -> DataFrame:
-    """Drop in validation average precision when one feature's values are
-    permuted across rows, per feature over seeded repeats.
-
-    A permutation is a join of row positions: rows ordered by id take the
-    value of the row with the same position in a seeded hash order.  All
-    (feature, repeat) copies are scored in one ``transform`` and evaluated
-    in one grouped ranking job.
-    """
-    feats = list(features)
-    base = validation.select(id_col, label, *feats)
-    ordered = global_position(base, [id_col], name="_pos")
-    base_scores = predict(model, assemble(ordered, feats)).select(
-        F.lit("__base__").alias("feature"), F.lit(0).alias("repeat"), label, F.col("probability_raw").alias("p"))
+def _permuted_average_precision(model: Model, ordered: DataFrame, feats: list[str], chunk: list[str], id_col: str,
+                                label: str, repeats: int, seed: int) -> DataFrame:
+    """Average precision per (feature, repeat) for the features in ``chunk``,
+    each permuted across rows with a seeded hash order."""
     rows = ordered.select(
         "*", F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.lit(r).alias("repeat"))
-                                 for f in feats for r in range(1, repeats + 1)])).alias("_fr")).select(
+                                 for f in chunk for r in range(1, repeats + 1)])).alias("_fr")).select(
         "*", "_fr.feature", "_fr.repeat").drop("_fr")
     keyed = rows.withColumn("_h", F.xxhash64(F.lit(seed), F.col("feature"), F.col("repeat"), F.col(id_col)))
     shuffled = global_position(keyed.select("feature", "repeat", id_col, "_h"), ["_h", id_col],
                                partition_cols=["feature", "repeat"], name="_src")
     # Value of the feature on the row at each hash position.
-    donor_value = F.coalesce(*[F.when(F.col("feature") == f, F.col(f).cast("double")) for f in feats])
+    donor_value = F.coalesce(*[F.when(F.col("feature") == f, F.col(f).cast("double")) for f in chunk])
     donors = shuffled.join(rows.select("feature", "repeat", id_col, donor_value.alias("_v")),
                            ["feature", "repeat", id_col]).select("feature", "repeat", F.col("_src").alias("_pos"), "_v")
     permuted = rows.join(donors, ["feature", "repeat", "_pos"])
     permuted = permuted.select(id_col, label, "feature", "repeat", *[
-        F.when(F.col("feature") == f, F.col("_v")).otherwise(F.col(f).cast("double")).alias(f) for f in feats])
-    scored = predict(model, assemble(permuted, feats)).select("feature", "repeat", label,
-                                                               F.col("probability_raw").alias("p"))
-    both = scored.unionByName(base_scores).withColumn("_y", F.col(label).cast("boolean"))
-    ap = metrics.ranking_metrics(both, ["feature", "repeat"], "_y", "p").select("feature", "repeat",
-                                                                                  "average_precision")
-    ap = ap.cache()
-    base_ap = ap.where(F.col("feature") == "__base__").first()["average_precision"]
-    drops = ap.where(F.col("feature") != "__base__").withColumn("_base", F.lit(base_ap))
+        F.when(F.col("feature") == f, F.col("_v")).otherwise(F.col(f).cast("double")).alias(f) if f in chunk
+        else F.col(f).cast("double").alias(f) for f in feats])
+    scored = predict(model, assemble(permuted, feats)).select(
+        "feature", "repeat", F.col(label).cast("boolean").alias("_y"), F.col("probability_raw").alias("p"))
+    return metrics.ranking_metrics(scored, ["feature", "repeat"], "_y", "p").select(
+        "feature", "repeat", "average_precision")
+
+
+def permutation_importance(model: Model, validation: DataFrame, features: Sequence[str], id_col: str,
+                           label: str = "target", repeats: int = 20, seed: int = SEED,
+                           features_per_pass: int = 16) -> DataFrame:
+    """Drop in validation average precision when one feature's values are
+    permuted across rows, per feature over seeded repeats.
+
+    A permutation is a join of row positions: rows ordered by id take the
+    value of the row with the same position in a seeded hash order.  Features
+    are taken ``features_per_pass`` at a time: each pass copies the
+    validation rows once per (feature, repeat) of its chunk, scores all
+    copies in one ``transform`` and evaluates them in one grouped ranking
+    job, so the largest shuffle is bounded by the chunk and not by the whole
+    feature list.  Only per-(feature, repeat) metric rows reach the driver.
+    """
+    feats = list(features)
+    base = validation.select(id_col, label, *feats)
+    ordered = global_position(base, [id_col], name="_pos").persist(StorageLevel.MEMORY_AND_DISK)
+    base_scores = predict(model, assemble(ordered, feats)).select(
+        F.lit("__base__").alias("feature"), F.col(label).cast("boolean").alias("_y"),
+        F.col("probability_raw").alias("p"))
+    base_ap = metrics.ranking_metrics(base_scores, ["feature"], "_y", "p").first()["average_precision"]
+    spark = validation.sparkSession
+    rows = []
+    for i in range(0, len(feats), max(1, features_per_pass)):
+        chunk = feats[i:i + features_per_pass]
+        rows += [tuple(r) for r in _permuted_average_precision(
+            model, ordered, feats, chunk, id_col, label, repeats, seed).collect()]
+    ordered.unpersist()
+    ap = spark.createDataFrame(rows, "feature string, repeat int, average_precision double")
+    drops = ap.withColumn("_base", F.lit(base_ap))
     out = drops.groupBy("feature").agg(F.avg(F.col("_base") - F.col("average_precision")).alias("mean_drop"),
                                        F.stddev_pop(F.col("_base") - F.col("average_precision")).alias("std_drop"))
     w = Window.orderBy(F.col("mean_drop").desc(), F.col("feature"))
