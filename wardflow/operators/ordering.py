@@ -88,6 +88,12 @@ def running_totals(
     wdf = wdf.withColumn("_bucket", _bucket_expr(key, bounds) if bounds else F.lit(0))
 
     names = list(weights)
+    if not bounds:
+        # One bucket: every offset is zero, so the ordered window alone answers.
+        alone = Window.partitionBy(*partition_cols).orderBy(*order_cols).rowsBetween(
+            Window.unboundedPreceding, -1)
+        out = wdf.withColumns({f"{k}_before": F.coalesce(F.sum(f"_w_{k}").over(alone), F.lit(0)) for k in names})
+        return out.drop("_bucket", *[f"_w_{k}" for k in names])
     totals = wdf.groupBy(*partition_cols, "_bucket").agg(
         *[F.sum(f"_w_{k}").alias(f"_t_{k}") for k in names])
     earlier = Window.partitionBy(*partition_cols).orderBy("_bucket").rowsBetween(
