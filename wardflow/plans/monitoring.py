@@ -32,7 +32,7 @@ MIN_BASELINE_ROWS = 50
 def assemble_window_from(scores: DataFrame, model_source: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Scored admissions with predictors and (where known) the governed label.
 
-    Keeps ``scored_at`` and ``patient_id`` beside the contract columns for
+    Keeps ``scored_at`` and ``patient_id`` beside the window columns for
     retraining splits."""
     s = first_scores(scores).withColumn("window_id", F.date_format(utc_wall_clock("scored_at"), "yyyy-MM"))
     ms = model_source.select("admission_id", "patient_id", "age", "initial_news2_score", "deprivation_decile",

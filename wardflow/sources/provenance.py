@@ -25,20 +25,20 @@ def file_checksums(spark: SparkSession, path: str) -> DataFrame:
 
 def ingest_with_provenance(spark: SparkSession, data_dir: str, table: str, run_id: str,
                            dataset_version: str, config_fingerprint: str) -> DataFrame:
-    """Source rows with their contract columns and six provenance columns.
+    """Source rows with their declared columns and six provenance columns.
 
     The file's own schema is kept (no casts) and checked against the
-    contract: a missing contract column fails, extra columns are dropped.
+    declared schema: a missing declared column fails, extra columns are dropped.
     """
     path = table_path(data_dir, table)
     raw = spark.read.parquet(path)
-    contract = SOURCE_SCHEMAS[table].fieldNames()
-    require_columns(raw, contract, f"source table {table}")
-    rows = raw.select(*contract, F.col("_metadata.file_name").alias("_source_file"),
+    declared = SOURCE_SCHEMAS[table].fieldNames()
+    require_columns(raw, declared, f"source table {table}")
+    rows = raw.select(*declared, F.col("_metadata.file_name").alias("_source_file"),
                       (F.col("_metadata.row_index") + 1).alias("_source_row_number"))
     sums = file_checksums(spark, path).select(F.col("file_name").alias("_f"), F.col("sha256").alias("_source_sha256"))
     return rows.join(sums, F.col("_source_file") == F.col("_f"), "left").select(
-        *contract, "_source_file", "_source_row_number",
+        *declared, "_source_file", "_source_row_number",
         F.lit(run_id).alias("_run_id"), F.lit(dataset_version).alias("_dataset_version"),
         F.lit(config_fingerprint).alias("_config_fingerprint"), "_source_sha256")
 

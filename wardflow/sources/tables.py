@@ -134,7 +134,7 @@ def first_per_key(df: DataFrame, keys: list[str] | tuple[str, ...], drop_null_ke
 
 
 def require_columns(df: DataFrame, required: list[str] | tuple[str, ...], what: str) -> None:
-    """Fail when a contract column is missing from a frame's schema."""
+    """Fail when a declared column is missing from a frame's schema."""
     missing = [c for c in required if c not in df.columns]
     if missing:
-        raise ValueError(f"{what} is missing contract columns: {', '.join(missing)}")
+        raise ValueError(f"{what} is missing declared columns: {', '.join(missing)}")
