@@ -216,3 +216,77 @@ SELECT m.model, g.split, any_value(m.score)::DOUBLE AS score, count(*) AS rows,
        avg(power(m.score - g.target::INT, 2)) AS brier
 FROM gsplit g, models m GROUP BY m.model, g.split
 """
+
+RECOMMEND_MODEL_SQL = _with("""
+SELECT model_version, acceptable,
+       coalesce(near AND row_number() OVER (PARTITION BY near ORDER BY brier, average_precision DESC,
+                                            model_version) = 1, false) AS recommended
+FROM (
+  SELECT *, acceptable AND average_precision >= max(CASE WHEN acceptable THEN average_precision END) OVER () - 0.02
+           AS near
+  FROM (
+    SELECT m.model_version, m.recall >= 0.8 AND m.brier <= m.prevalence_brier AS acceptable, m.brier,
+           m.average_precision
+    FROM (
+      SELECT s.model_version, avg(power(s.p - s.label::INT, 2)) AS brier,
+             avg(power(pv.prev - s.label::INT, 2)) AS prevalence_brier,
+             any_value(""" + _div("cm.tp", "cm.tp + cm.fn") + """) AS recall,
+             any_value(CASE WHEN rk.positives > 0 THEN coalesce(rk.ap_sum, 0) / rk.positives END)
+               AS average_precision
+      FROM scored s
+      JOIN (SELECT model_version, avg(label::INT) AS prev FROM scored GROUP BY model_version) pv
+        ON s.model_version = pv.model_version
+      JOIN cm ON s.model_version = cm.model_version
+      JOIN rk ON s.model_version = rk.model_version
+      GROUP BY s.model_version) m))
+""")
+
+# Validation (scored in 2024) and holdout (2025) metrics per model version.
+HOLDOUT_CTES = """
+hs AS (
+  SELECT *, CASE year(timezone('UTC', scored_at)) WHEN 2024 THEN 'validation' WHEN 2025 THEN 'holdout' END AS split
+  FROM scored),
+hs2 AS (SELECT * FROM hs WHERE split IS NOT NULL),
+hcm AS (
+  SELECT model_version, split,
+         count(*) FILTER (WHERE p >= 0.5 AND label) AS tp, count(*) FILTER (WHERE p >= 0.5 AND NOT label) AS fp,
+         count(*) FILTER (WHERE p < 0.5 AND NOT label) AS tn, count(*) FILTER (WHERE p < 0.5 AND label) AS fn,
+         avg(power(p - label::INT, 2)) AS brier
+  FROM hs2 GROUP BY model_version, split),
+hps AS (
+  SELECT model_version, split, p, count(*) FILTER (WHERE label) AS pos, count(*) FILTER (WHERE NOT label) AS neg
+  FROM hs2 GROUP BY model_version, split, p),
+hrk0 AS (
+  SELECT *, coalesce(sum(pos) OVER w, 0) AS pos_before, coalesce(sum(neg) OVER w, 0) AS neg_before
+  FROM hps
+  WINDOW w AS (PARTITION BY model_version, split ORDER BY p DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+hrk AS (
+  SELECT model_version, split, sum(pos) AS positives, sum(neg) AS negatives,
+         sum(neg::DOUBLE * (pos_before + pos / 2.0)) AS auc_sum,
+         sum(CASE WHEN pos > 0 THEN pos * (pos_before + pos)::DOUBLE / (pos_before + pos + neg_before + neg) END)
+           AS ap_sum
+  FROM hrk0 GROUP BY model_version, split),
+hm AS (
+  SELECT c.model_version, c.split, c.brier,
+         CASE WHEN r.positives > 0 AND r.negatives > 0 THEN r.auc_sum / (r.positives::DOUBLE * r.negatives) END
+           AS roc_auc,
+         CASE WHEN r.positives > 0 THEN coalesce(r.ap_sum, 0) / r.positives END AS average_precision,
+         """ + _div("tp", "tp + fn") + """ AS recall, """ + _div("tn", "tn + fp") + """ AS specificity,
+         """ + BALANCED + """ AS balanced_accuracy
+  FROM hcm c JOIN hrk r ON c.model_version = r.model_version AND c.split = r.split)
+"""
+
+HOLDOUT_REVIEW_SQL = _with("""
+SELECT v.model_version, v.roc_auc - h.roc_auc AS d_roc_auc,
+       v.average_precision - h.average_precision AS d_average_precision, v.brier - h.brier AS d_brier,
+       v.recall - h.recall AS d_recall,
+       list_filter([CASE WHEN h.specificity < 0.5 THEN 'low_specificity' END,
+                    CASE WHEN v.average_precision - h.average_precision > 0.15 THEN 'ap_drop' END,
+                    CASE WHEN h.balanced_accuracy < 0.55 THEN 'low_balanced_accuracy' END,
+                    CASE WHEN h.recall < 0.7 THEN 'low_recall' END], lambda x: x IS NOT NULL) AS flags,
+       CASE WHEN h.recall < 0.7 AND h.balanced_accuracy < 0.55 THEN 'reject'
+            WHEN h.specificity < 0.5 OR v.average_precision - h.average_precision > 0.15
+                 OR h.balanced_accuracy < 0.55 OR h.recall < 0.7 THEN 'defer'
+            ELSE 'approve_with_conditions' END AS verdict
+FROM hm v JOIN hm h ON v.model_version = h.model_version AND v.split = 'validation' AND h.split = 'holdout'
+""", more=HOLDOUT_CTES)
