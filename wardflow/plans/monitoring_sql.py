@@ -121,3 +121,67 @@ SELECT window_start, events, mean_probability, psi,
        CASE WHEN psi >= 0.25 THEN 'critical' WHEN psi >= 0.10 THEN 'warning' ELSE 'pass' END AS status
 FROM p
 """
+
+_SCORE_BIN = ("CASE WHEN probability >= 0.9 THEN 9 WHEN probability >= 0.8 THEN 8 WHEN probability >= 0.7 THEN 7 "
+              "WHEN probability >= 0.6 THEN 6 WHEN probability >= 0.5 THEN 5 WHEN probability >= 0.4 THEN 4 "
+              "WHEN probability >= 0.3 THEN 3 WHEN probability >= 0.2 THEN 2 WHEN probability >= 0.1 THEN 1 ELSE 0 END")
+
+
+def _grade(x: str, warning: float, critical: float) -> str:
+    return f"CASE WHEN {x} >= {critical} THEN 3 WHEN {x} >= {warning} THEN 2 ELSE 0 END"
+
+
+PREDICTION_DRIFT_SQL = "WITH " + WINDOW_CTES + f""",
+wb AS (SELECT *, {_SCORE_BIN} AS bin FROM win),
+base AS (SELECT * FROM wb WHERE window_id LIKE '2024-%'),
+bstat AS (SELECT count(*) AS e_total, avg(probability) AS b_mean, avg((probability >= 0.5)::INT) AS b_pos FROM base),
+bbins AS (SELECT bin, count(*) AS e_n FROM base GROUP BY bin),
+wstat AS (
+  SELECT window_id, count(*) AS rows, avg(probability) AS w_mean, avg((probability >= 0.5)::INT) AS w_pos,
+         count(*) FILTER (WHERE probability < 0.4) AS low,
+         count(*) FILTER (WHERE probability >= 0.4 AND probability < 0.75) AS medium,
+         count(*) FILTER (WHERE probability >= 0.75) AS high
+  FROM wb GROUP BY window_id),
+wbins AS (SELECT window_id, bin, count(*) AS a_n FROM wb GROUP BY window_id, bin),
+grid AS (
+  SELECT s.window_id, b.range AS bin,
+         greatest(coalesce(wbins.a_n, 0) / s.rows, 1e-8) AS a,
+         greatest(coalesce(bbins.e_n, 0) / (SELECT e_total FROM bstat), 1e-8) AS e
+  FROM wstat s CROSS JOIN range(10) b
+  LEFT JOIN wbins ON wbins.window_id = s.window_id AND wbins.bin = b.range
+  LEFT JOIN bbins ON bbins.bin = b.range),
+psi AS (SELECT window_id, sum((a - e) * ln(a / e)) AS psi FROM grid GROUP BY window_id),
+out AS (
+  SELECT s.window_id, s.rows, p.psi, abs(s.w_mean - b.b_mean) AS mean_shift, abs(s.w_pos - b.b_pos) AS pos_shift,
+         s.low, s.medium, s.high
+  FROM wstat s JOIN psi p ON s.window_id = p.window_id CROSS JOIN bstat b)
+SELECT window_id, rows, psi, mean_shift, pos_shift AS positive_rate_shift, low, medium, high,
+       CASE greatest({_grade('psi', 0.10, 0.25)}, {_grade('mean_shift', 0.05, 0.15)},
+                     {_grade('pos_shift', 0.05, 0.15)})
+         WHEN 3 THEN 'critical' WHEN 2 THEN 'warning' ELSE 'pass' END AS status
+FROM out
+"""
+
+_MONITORED = ("age", "initial_news2_score", "deprivation_decile", "occupancy_rate", "probability",
+              "postcode_region", "admission_type", "primary_diagnosis_group")
+_ALL_PRESENT = " AND ".join(f"{c} IS NOT NULL" for c in _MONITORED)
+
+MISSINGNESS_DRIFT_SQL = "WITH " + WINDOW_CTES + """,
+long AS (""" + "\n  UNION ALL ".join(
+    f"SELECT window_id, '{c}' AS feature, {c} IS NULL AS missing FROM win" for c in _MONITORED) + """),
+brate AS (SELECT feature, avg(missing::INT) AS b FROM long WHERE window_id LIKE '2024-%' GROUP BY feature),
+wrate AS (SELECT window_id, feature, avg(missing::INT) AS rate FROM long GROUP BY window_id, feature),
+bcomplete AS (SELECT avg((""" + _ALL_PRESENT + """)::INT) AS b FROM win WHERE window_id LIKE '2024-%'),
+per AS (
+  SELECT w.window_id, w.feature, w.rate, w.rate - b.b AS change, (w.rate - b.b) / greatest(b.b, 1e-8) AS rel
+  FROM wrate w JOIN brate b ON w.feature = b.feature),
+comp AS (
+  SELECT window_id, avg((""" + _ALL_PRESENT + """)::INT) AS rate FROM win GROUP BY window_id)
+SELECT window_id, feature, rate, change, rel AS relative_change,
+       CASE WHEN change >= 0.15 THEN 'critical' WHEN change >= 0.05 THEN 'warning' ELSE 'pass' END AS status
+FROM per
+UNION ALL
+SELECT c.window_id, '__complete_rows__', c.rate, c.rate - b.b, (c.rate - b.b) / greatest(b.b, 1e-8),
+       CASE WHEN b.b - c.rate >= 0.15 THEN 'critical' WHEN b.b - c.rate >= 0.05 THEN 'warning' ELSE 'pass' END
+FROM comp c CROSS JOIN bcomplete b
+"""
