@@ -185,3 +185,34 @@ SELECT c.window_id, '__complete_rows__', c.rate, c.rate - b.b, (c.rate - b.b) /
        CASE WHEN b.b - c.rate >= 0.15 THEN 'critical' WHEN b.b - c.rate >= 0.05 THEN 'warning' ELSE 'pass' END
 FROM comp c CROSS JOIN bcomplete b
 """
+
+_CATEGORICAL = ("postcode_region", "admission_type", "primary_diagnosis_group")
+
+CATEGORICAL_DRIFT_SQL = "WITH " + WINDOW_CTES + """,
+clong AS (""" + "\n  UNION ALL ".join(
+    f"SELECT window_id, '{c}' AS feature, coalesce({c}, '__null__') AS level FROM win" for c in _CATEGORICAL) + """),
+bshare AS (
+  SELECT feature, level, count(*) / sum(count(*)) OVER (PARTITION BY feature) AS e
+  FROM clong WHERE window_id LIKE '2024-%' GROUP BY feature, level),
+wshare AS (
+  SELECT window_id, feature, level, count(*) / sum(count(*)) OVER (PARTITION BY window_id, feature) AS a
+  FROM clong GROUP BY window_id, feature, level),
+pairs AS (SELECT DISTINCT window_id, feature FROM wshare),
+levels AS (
+  SELECT p.window_id, p.feature, b.level FROM pairs p JOIN bshare b ON p.feature = b.feature
+  UNION SELECT window_id, feature, level FROM wshare),
+j AS (
+  SELECT l.window_id, l.feature, l.level, b.e AS e0, w.a AS a0,
+         greatest(coalesce(b.e, 0), 1e-8) AS e, greatest(coalesce(w.a, 0), 1e-8) AS a
+  FROM levels l
+  LEFT JOIN wshare w ON w.window_id = l.window_id AND w.feature = l.feature AND w.level = l.level
+  LEFT JOIN bshare b ON b.feature = l.feature AND b.level = l.level),
+js AS (
+  SELECT window_id, feature,
+         sum(0.5 * e * log2(e / ((e + a) / 2)) + 0.5 * a * log2(a / ((e + a) / 2))) AS js,
+         coalesce(list_sort(list(level) FILTER (WHERE e0 IS NULL AND a0 IS NOT NULL)), []) AS new_levels
+  FROM j GROUP BY window_id, feature)
+SELECT window_id, feature, js, new_levels,
+       CASE WHEN js >= 0.20 THEN 'critical' WHEN js >= 0.10 THEN 'warning' ELSE 'pass' END AS status
+FROM js
+"""
