@@ -216,3 +216,35 @@ SELECT window_id, feature, js, new_levels,
        CASE WHEN js >= 0.20 THEN 'critical' WHEN js >= 0.10 THEN 'warning' ELSE 'pass' END AS status
 FROM js
 """
+
+_NUMERIC = ("age", "initial_news2_score", "deprivation_decile", "occupancy_rate", "probability")
+_DECILES = "[" + ", ".join(f"{k / 10}" for k in range(11)) + "]"
+
+MONITORING_BASELINE_SQL = "WITH " + WINDOW_CTES + """,
+b AS (SELECT * FROM win WHERE window_id LIKE '2024-%'),
+nlong AS (""" + "\n  UNION ALL ".join(
+    f"SELECT '{c}' AS feature, CASE WHEN NOT isnan({c}::DOUBLE) THEN {c}::DOUBLE END AS value FROM b"
+    for c in _NUMERIC) + """),
+nstat AS (
+  SELECT feature, avg((value IS NULL)::INT) AS missing_rate, avg(value) AS mean,
+         quantile_cont(value, 0.5) AS median, stddev_pop(value) AS std,
+         list_sort(list_distinct(quantile_cont(value, """ + _DECILES + """))) AS q
+  FROM nlong GROUP BY feature),
+clong AS (""" + "\n  UNION ALL ".join(
+    f"SELECT '{c}' AS feature, {c} AS value FROM b" for c in _CATEGORICAL) + """),
+cshare AS (
+  SELECT feature, coalesce(value, '__null__') AS level, count(*) / sum(count(*)) OVER (PARTITION BY feature) AS share
+  FROM clong GROUP BY feature, coalesce(value, '__null__')),
+cstat AS (
+  SELECT c.feature, m.missing_rate, list(c.level ORDER BY c.level, c.share) AS levels,
+         list(c.share ORDER BY c.level, c.share) AS shares
+  FROM cshare c JOIN (SELECT feature, avg((value IS NULL)::INT) AS missing_rate FROM clong GROUP BY feature) m
+    ON c.feature = m.feature
+  GROUP BY c.feature, m.missing_rate)
+SELECT feature, 'numeric' AS kind, missing_rate, mean, median, std,
+       CASE WHEN q IS NULL THEN NULL WHEN len(q) < 2 THEN [mean - 0.5, mean + 0.5] ELSE q END AS edges,
+       CAST(NULL AS VARCHAR[]) AS levels, CAST(NULL AS DOUBLE[]) AS shares
+FROM nstat
+UNION ALL
+SELECT feature, 'categorical', missing_rate, NULL, NULL, NULL, NULL, levels, shares FROM cstat
+"""
