@@ -248,3 +248,79 @@ FROM nstat
 UNION ALL
 SELECT feature, 'categorical', missing_rate, NULL, NULL, NULL, NULL, levels, shares FROM cstat
 """
+
+# Labelled rows per window and the 2024 baseline as one more group.
+_LABELLED_CTES = """,
+lg AS (
+  SELECT window_id AS g, admission_id, label, least(greatest(probability, 1e-6), 1 - 1e-6) AS p FROM lab
+  UNION ALL
+  SELECT '__baseline__', admission_id, label, least(greatest(probability, 1e-6), 1 - 1e-6) FROM lab
+  WHERE window_id LIKE '2024-%'),
+ps AS (SELECT g, p, count(*) FILTER (WHERE label) AS pos, count(*) FILTER (WHERE NOT label) AS neg
+       FROM lg GROUP BY g, p),
+psr AS (
+  SELECT *, coalesce(sum(pos) OVER w, 0) AS pos_before, coalesce(sum(neg) OVER w, 0) AS neg_before
+  FROM ps WINDOW w AS (PARTITION BY g ORDER BY p DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+rk AS (
+  SELECT g, sum(pos) AS positives, sum(neg) AS negatives,
+         sum(neg::DOUBLE * (pos_before + pos / 2.0)) AS auc_sum,
+         sum(CASE WHEN pos > 0 THEN pos * (pos_before + pos)::DOUBLE / (pos_before + pos + neg_before + neg) END)
+           AS ap_sum
+  FROM psr GROUP BY g),
+gm AS (
+  SELECT l.g, count(*) AS labels, avg(power(l.p - l.label::INT, 2)) AS brier,
+         abs(avg(l.label::INT) - avg(l.p)) AS gap,
+         count(*) FILTER (WHERE l.p >= 0.5 AND l.label) AS tp, count(*) FILTER (WHERE l.p >= 0.5 AND NOT l.label) AS fp,
+         count(*) FILTER (WHERE l.p < 0.5 AND NOT l.label) AS tn, count(*) FILTER (WHERE l.p < 0.5 AND l.label) AS fn
+  FROM lg l GROUP BY l.g),
+m AS (
+  SELECT gm.*, rk.positives, rk.negatives,
+         CASE WHEN rk.positives > 0 AND rk.negatives > 0 THEN rk.auc_sum / (rk.positives::DOUBLE * rk.negatives) END
+           AS roc_auc,
+         CASE WHEN rk.positives > 0 THEN coalesce(rk.ap_sum, 0) / rk.positives END AS average_precision,
+         CASE WHEN tp + fn > 0 THEN tp::DOUBLE / (tp + fn) ELSE 0.0 END AS recall,
+         CASE WHEN tn + fp > 0 THEN tn::DOUBLE / (tn + fp) ELSE 0.0 END AS specificity
+  FROM gm JOIN rk ON gm.g = rk.g),
+bm AS (SELECT * FROM m WHERE g = '__baseline__'),
+wm AS (SELECT * FROM m WHERE g <> '__baseline__')
+"""
+
+PERFORMANCE_DRIFT_SQL = "WITH " + WINDOW_CTES + _LABELLED_CTES + f""",
+d AS (
+  SELECT w.g AS window_id, w.labels,
+         w.labels < 30 OR w.positives < 5 OR w.negatives < 5 AS few,
+         b.average_precision - w.average_precision AS ap_drop, b.roc_auc - w.roc_auc AS roc_auc_drop,
+         b.recall - w.recall AS recall_drop, b.specificity - w.specificity AS specificity_drop,
+         w.brier - b.brier AS brier_rise
+  FROM wm w CROSS JOIN bm b)
+SELECT window_id, labels, CASE WHEN NOT few THEN ap_drop END AS ap_drop,
+       CASE WHEN NOT few THEN roc_auc_drop END AS roc_auc_drop, CASE WHEN NOT few THEN recall_drop END AS recall_drop,
+       CASE WHEN NOT few THEN specificity_drop END AS specificity_drop,
+       CASE WHEN NOT few THEN brier_rise END AS brier_rise,
+       CASE WHEN few THEN 'insufficient_evidence' ELSE
+         CASE greatest({_grade('ap_drop', 0.05, 0.15)}, {_grade('roc_auc_drop', 0.05, 0.15)},
+                       {_grade('recall_drop', 0.05, 0.15)}, {_grade('specificity_drop', 0.05, 0.15)},
+                       {_grade('brier_rise', 0.03, 0.08)})
+           WHEN 3 THEN 'critical' WHEN 2 THEN 'warning' ELSE 'pass' END END AS status
+FROM d
+"""
+
+_RELIABILITY_BIN = ("CASE WHEN p >= 0.8 THEN 4 WHEN p >= 0.6 THEN 3 WHEN p >= 0.4 THEN 2 WHEN p >= 0.2 THEN 1 "
+                    "ELSE 0 END")
+
+CALIBRATION_DRIFT_SQL = "WITH " + WINDOW_CTES + _LABELLED_CTES + f""",
+rb AS (
+  SELECT g, {_RELIABILITY_BIN} AS bin, count(*) AS n, avg(p) AS ms, avg(label::INT) AS obs
+  FROM lg WHERE g <> '__baseline__' GROUP BY g, bin),
+ece AS (SELECT g, sum(n * abs(obs - ms)) / sum(n) AS ece FROM rb GROUP BY g),
+d AS (
+  SELECT w.g AS window_id, w.labels, w.labels < 30 OR w.positives = 0 OR w.negatives = 0 AS thin,
+         w.brier - b.brier AS brier_rise, w.gap - b.gap AS gap_rise, e.ece
+  FROM wm w CROSS JOIN bm b JOIN ece e ON e.g = w.g)
+SELECT window_id, labels, CASE WHEN NOT thin THEN brier_rise END AS brier_rise,
+       CASE WHEN NOT thin THEN gap_rise END AS gap_rise, ece,
+       CASE WHEN thin THEN 'insufficient_evidence' ELSE
+         CASE greatest({_grade('brier_rise', 0.03, 0.08)}, {_grade('gap_rise', 0.03, 0.08)})
+           WHEN 3 THEN 'critical' WHEN 2 THEN 'warning' ELSE 'pass' END END AS status
+FROM d
+"""
