@@ -324,3 +324,79 @@ SELECT window_id, labels, CASE WHEN NOT thin THEN brier_rise END AS brier_rise,
            WHEN 3 THEN 'critical' WHEN 2 THEN 'warning' ELSE 'pass' END END AS status
 FROM d
 """
+
+_PERCENTS = "[" + ", ".join(f"{k / 100}" for k in range(101)) + "]"
+
+
+def _numeric_long(rows: str, key: str) -> str:
+    return "\n  UNION ALL ".join(
+        f"SELECT {key} AS window_id, '{c}' AS feature, {c}::DOUBLE AS value FROM {rows} "
+        f"WHERE {c} IS NOT NULL AND NOT isnan({c}::DOUBLE)" for c in _NUMERIC)
+
+
+NUMERIC_DRIFT_SQL = "WITH " + WINDOW_CTES + """,
+b AS (SELECT * FROM win WHERE window_id LIKE '2024-%'),
+wl AS (""" + _numeric_long("win", "window_id") + """),
+bl AS (""" + _numeric_long("b", "'__baseline__'") + """),
+ref AS (
+  SELECT feature, avg(value) AS b_mean, quantile_cont(value, 0.5) AS b_median, min(value) AS b_min,
+         max(value) AS b_max, count(*) AS e_total,
+         CASE WHEN len(list_distinct(quantile_cont(value, """ + _DECILES + """))) < 2
+              THEN [avg(value) - 0.5, avg(value) + 0.5]
+              ELSE list_sort(list_distinct(quantile_cont(value, """ + _DECILES + """))) END AS edges,
+         quantile_cont(value, """ + _PERCENTS + """) AS bq
+  FROM bl GROUP BY feature),
+pairs AS (SELECT DISTINCT w.window_id, f.feature FROM win w CROSS JOIN (SELECT DISTINCT feature FROM ref) f),
+wt AS (
+  SELECT window_id, feature, count(*) AS a_total, avg(value) AS w_mean, quantile_cont(value, 0.5) AS w_median,
+         quantile_cont(value, """ + _PERCENTS + """) AS wq
+  FROM wl GROUP BY window_id, feature),
+wbin AS (
+  SELECT wl.window_id, wl.feature, len(list_filter(r.edges[2:len(r.edges) - 1], lambda e: e <= wl.value)) AS bin,
+         count(*) AS a_n
+  FROM wl JOIN ref r ON wl.feature = r.feature GROUP BY ALL),
+bbin AS (
+  SELECT bl.feature, len(list_filter(r.edges[2:len(r.edges) - 1], lambda e: e <= bl.value)) AS bin, count(*) AS e_n
+  FROM bl JOIN ref r ON bl.feature = r.feature GROUP BY ALL),
+grid AS (
+  SELECT p.window_id, p.feature, x.bin FROM pairs p JOIN ref r ON p.feature = r.feature,
+  LATERAL (SELECT range AS bin FROM range(len(r.edges) - 1)) x),
+psi AS (
+  SELECT g.window_id, g.feature,
+         sum((greatest(coalesce(wb.a_n, 0) / t.a_total, 1e-8) - greatest(coalesce(bb.e_n, 0) / r.e_total, 1e-8))
+             * ln(greatest(coalesce(wb.a_n, 0) / t.a_total, 1e-8)
+                  / greatest(coalesce(bb.e_n, 0) / r.e_total, 1e-8))) AS psi
+  FROM grid g JOIN wt t ON g.window_id = t.window_id AND g.feature = t.feature
+  JOIN ref r ON g.feature = r.feature
+  LEFT JOIN wbin wb ON wb.window_id = g.window_id AND wb.feature = g.feature AND wb.bin = g.bin
+  LEFT JOIN bbin bb ON bb.feature = g.feature AND bb.bin = g.bin
+  GROUP BY g.window_id, g.feature),
+merged AS (
+  SELECT window_id, feature, value, sum(e_n) AS e_n, sum(a_n) AS a_n FROM (
+    SELECT p.window_id, p.feature, bl.value, 1 AS e_n, 0 AS a_n FROM pairs p JOIN bl ON p.feature = bl.feature
+    UNION ALL SELECT window_id, feature, value, 0, 1 FROM wl) GROUP BY ALL),
+cdf AS (
+  SELECT window_id, feature, value,
+         sum(e_n) OVER w AS ce, sum(a_n) OVER w AS ca
+  FROM merged WINDOW w AS (PARTITION BY window_id, feature ORDER BY value
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+ks AS (
+  SELECT c.window_id, c.feature, max(abs(c.ce / r.e_total - c.ca / t.a_total)) AS ks
+  FROM cdf c JOIN ref r ON c.feature = r.feature JOIN wt t ON c.window_id = t.window_id AND c.feature = t.feature
+  GROUP BY c.window_id, c.feature),
+o AS (
+  SELECT p.window_id, p.feature, coalesce(t.a_total, 0) AS vals, s.psi, k.ks,
+         list_avg(list_transform(range(101), lambda i: abs(t.wq[i + 1] - r.bq[i + 1])))
+           / greatest(r.b_max - r.b_min, 1e-8) AS wass,
+         t.w_mean - r.b_mean AS mean_shift, t.w_median - r.b_median AS median_shift
+  FROM pairs p JOIN ref r ON p.feature = r.feature
+  LEFT JOIN wt t ON p.window_id = t.window_id AND p.feature = t.feature
+  LEFT JOIN psi s ON p.window_id = s.window_id AND p.feature = s.feature
+  LEFT JOIN ks k ON p.window_id = k.window_id AND p.feature = k.feature)
+SELECT window_id, feature, vals AS "values", psi, CASE WHEN vals > 0 THEN ks END AS ks, wass AS wasserstein,
+       mean_shift, median_shift,
+       CASE WHEN vals < 5 THEN 'insufficient_evidence' ELSE
+         CASE greatest(""" + _grade("psi", 0.10, 0.25) + ", " + _grade("wass", 0.10, 0.25) + """)
+           WHEN 3 THEN 'critical' WHEN 2 THEN 'warning' ELSE 'pass' END END AS status
+FROM o
+"""
