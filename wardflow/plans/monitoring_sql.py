@@ -400,3 +400,52 @@ SELECT window_id, feature, vals AS "values", psi, CASE WHEN vals > 0 THEN ks END
            WHEN 3 THEN 'critical' WHEN 2 THEN 'warning' ELSE 'pass' END END AS status
 FROM o
 """
+
+_RANK = ("CASE status WHEN 'critical' THEN 3 WHEN 'warning' THEN 2 WHEN 'insufficient_evidence' THEN 1 "
+         "ELSE 0 END")
+
+
+def _sections_sql() -> str:
+    """Worst status per (window, section) over all monitoring sections."""
+    from wardflow.plans.quality_sql import operational_sql
+    monthly = operational_sql("strftime(timezone('UTC', timestamp), '%Y-%m')", "window_id")
+    parts = {"missingness": MISSINGNESS_DRIFT_SQL, "numeric": NUMERIC_DRIFT_SQL,
+             "categorical": CATEGORICAL_DRIFT_SQL, "prediction": PREDICTION_DRIFT_SQL,
+             "performance": PERFORMANCE_DRIFT_SQL, "calibration": CALIBRATION_DRIFT_SQL}
+    rows = "\n  UNION ALL ".join(f"SELECT window_id, '{k}' AS section, {_RANK} AS r FROM ({v})"
+                                 for k, v in parts.items())
+    rows += f"""
+  UNION ALL SELECT window_id, 'operational', greatest(
+    CASE error_status WHEN 'critical' THEN 3 WHEN 'warning' THEN 2 ELSE 0 END,
+    CASE latency_status WHEN 'critical' THEN 3 WHEN 'warning' THEN 2 ELSE 0 END) FROM ({monthly})"""
+    names = ("schema", "missingness", "numeric", "categorical", "prediction", "performance", "calibration",
+             "operational")
+    return f"""
+ids AS (SELECT DISTINCT window_id FROM ({ASSEMBLE_WINDOW_SQL})),
+raw AS ({rows}),
+grid AS (SELECT i.window_id, s.section FROM ids i CROSS JOIN (VALUES {", ".join(f"('{n}')" for n in names)})
+         s(section)),
+sec AS (
+  SELECT g.window_id, g.section, coalesce(max(r.r), 0) AS r
+  FROM grid g LEFT JOIN raw r ON g.window_id = r.window_id AND g.section = r.section
+  GROUP BY g.window_id, g.section)
+"""
+
+
+MONITOR_WINDOW_SQL = "WITH " + _sections_sql() + """
+SELECT window_id, count(*) FILTER (WHERE r = 3)::INT AS critical_sections,
+       count(*) FILTER (WHERE r = 2)::INT AS warning_sections,
+       CASE WHEN max(CASE WHEN section = 'schema' THEN r END) = 3 THEN 'invalid_window'
+            WHEN count(*) FILTER (WHERE r = 3) > 0 THEN 'review_required'
+            WHEN count(*) FILTER (WHERE r = 2) > 0 THEN 'review_recommended'
+            WHEN max(CASE WHEN section = 'performance' THEN r END) = 1 THEN 'insufficient_evidence'
+            ELSE 'pass' END AS decision
+FROM sec GROUP BY window_id
+"""
+
+DRIFT_ALERTS_SQL = "WITH " + _sections_sql() + """
+SELECT substr(sha256(window_id || '|' || section || '|' || severity), 1, 12) AS alert_id, window_id, section,
+       severity
+FROM (SELECT DISTINCT window_id, section, CASE r WHEN 3 THEN 'critical' ELSE 'warning' END AS severity
+      FROM sec WHERE r >= 2)
+"""

@@ -90,10 +90,12 @@ ev AS (SELECT DISTINCT {_EVENT_COLUMNS} FROM prediction_events),
 ok AS (SELECT * FROM ev WHERE NOT (timestamp IS NULL OR latency_ms IS NULL OR isnan(latency_ms) OR latency_ms < 0))
 """
 
-OPERATIONAL_METRICS_SQL = f"""
+def operational_sql(period: str, name: str) -> str:
+    """Operational health of distinct readable events per period expression."""
+    return f"""
 WITH {_READABLE_EVENTS.strip()},
 d AS (
-  SELECT CAST(timezone('UTC', timestamp) AS DATE) AS day, count(*) AS events,
+  SELECT {period} AS {name}, count(*) AS events,
          count(*) FILTER (WHERE NOT coalesce(success, false)) AS errors,
          quantile_cont(latency_ms, 0.5) AS latency_p50, quantile_cont(latency_ms, 0.95) AS latency_p95,
          quantile_cont(latency_ms, 0.99) AS p99,
@@ -101,7 +103,7 @@ d AS (
          count(*) FILTER (WHERE registry_version IS NULL) AS unknown_version_events,
          count(*) FILTER (WHERE probability IS NULL) AS no_probability_events
   FROM ok GROUP BY 1)
-SELECT day, events, errors, errors / events AS error_rate, latency_p50, latency_p95,
+SELECT {name}, events, errors, errors / events AS error_rate, latency_p50, latency_p95,
        CASE WHEN events >= 20 THEN p99 END AS latency_p99, review_mode_events, unknown_version_events,
        no_probability_events,
        CASE WHEN errors / events >= 0.05 THEN 'critical' WHEN errors / events >= 0.01 THEN 'warning'
@@ -111,6 +113,9 @@ SELECT day, events, errors, errors / events AS error_rate, latency_p50, latency_
 FROM d
 """
 
+
+OPERATIONAL_METRICS_SQL = operational_sql("CAST(timezone('UTC', timestamp) AS DATE)", "day")
+
 STREAM_OPERATIONAL_SQL = f"""
 WITH ev AS (SELECT DISTINCT {_EVENT_COLUMNS} FROM prediction_events WHERE timestamp IS NOT NULL),
 w AS (
