@@ -449,3 +449,39 @@ SELECT substr(sha256(window_id || '|' || section || '|' || severity), 1, 12) AS
 FROM (SELECT DISTINCT window_id, section, CASE r WHEN 3 THEN 'critical' ELSE 'warning' END AS severity
       FROM sec WHERE r >= 2)
 """
+
+RETRAINING_ELIGIBILITY_SQL = "WITH " + _sections_sql() + """,
+dec AS (
+  SELECT window_id,
+         max(CASE WHEN section = 'schema' THEN r END) AS schema_r,
+         max(CASE WHEN section = 'missingness' THEN r END) AS missing_r,
+         count(*) FILTER (WHERE r >= 2) AS flagged,
+         count(*) FILTER (WHERE r >= 2 AND section = 'performance') AS perf_flagged,
+         CASE WHEN max(CASE WHEN section = 'schema' THEN r END) = 3 THEN 'invalid_window'
+              WHEN count(*) FILTER (WHERE r = 3) > 0 THEN 'review_required'
+              WHEN count(*) FILTER (WHERE r = 2) > 0 THEN 'review_recommended'
+              WHEN max(CASE WHEN section = 'performance' THEN r END) = 1 THEN 'insufficient_evidence'
+              ELSE 'pass' END AS decision
+  FROM sec GROUP BY window_id),
+lc AS (
+  SELECT window_id, count(label) AS n, count(*) FILTER (WHERE label) AS pos, count(*) FILTER (WHERE NOT label) AS neg
+  FROM (""" + ASSEMBLE_WINDOW_SQL + """) GROUP BY window_id),
+c AS (
+  SELECT d.window_id,
+         list_filter([CASE WHEN coalesce(l.n, 0) = 0 THEN 'no_labels' END,
+                      CASE WHEN coalesce(l.n, 0) < 30 THEN 'few_labels' END,
+                      CASE WHEN coalesce(l.pos, 0) < 5 OR coalesce(l.neg, 0) < 5 THEN 'few_per_class' END,
+                      CASE WHEN d.schema_r <> 0 THEN 'schema' END,
+                      CASE WHEN d.missing_r = 3 THEN 'quality' END,
+                      CASE WHEN d.decision = 'pass' THEN 'no_review_needed' END,
+                      CASE WHEN d.flagged > 0 AND d.flagged = d.perf_flagged THEN 'performance_only' END],
+                     lambda x: x IS NOT NULL) AS reasons
+  FROM dec d LEFT JOIN lc l ON d.window_id = l.window_id)
+SELECT window_id,
+       CASE WHEN list_has_any(reasons, ['no_labels', 'few_labels', 'few_per_class']) THEN 'insufficient_evidence'
+            WHEN list_has_any(reasons, ['schema', 'quality']) THEN 'ineligible'
+            WHEN list_has_any(reasons, ['no_review_needed', 'performance_only']) THEN 'defer'
+            ELSE 'eligible' END AS eligibility,
+       reasons
+FROM c
+"""
