@@ -290,3 +290,34 @@ SELECT v.model_version, v.roc_auc - h.roc_auc AS d_roc_auc,
             ELSE 'approve_with_conditions' END AS verdict
 FROM hm v JOIN hm h ON v.model_version = h.model_version AND v.split = 'validation' AND h.split = 'holdout'
 """, more=HOLDOUT_CTES)
+
+# Exemplars picked in reason order; an admission taken by an earlier reason is skipped.
+EXEMPLAR_ROWS_SQL = _with("""
+SELECT model_version, reason, admission_id, probability, label FROM (
+  SELECT model_version, 'highest_risk' AS reason, admission_id, p AS probability, label FROM r1
+  UNION ALL SELECT model_version, 'lowest_risk', admission_id, p, label FROM r2
+  UNION ALL SELECT model_version, 'nearest_threshold', admission_id, p, label FROM r3
+  UNION ALL SELECT model_version, 'first_false_positive', admission_id, p, label FROM r4
+  UNION ALL SELECT model_version, 'first_false_negative', admission_id, p, label FROM r5)
+""", more="""
+r1 AS (SELECT * FROM scored QUALIFY row_number() OVER (PARTITION BY model_version ORDER BY p DESC, admission_id) = 1),
+r2 AS (SELECT s.* FROM scored s WHERE s.admission_id NOT IN (SELECT admission_id FROM r1 WHERE r1.model_version = s.model_version)
+       QUALIFY row_number() OVER (PARTITION BY s.model_version ORDER BY s.p, s.admission_id) = 1),
+r3 AS (SELECT s.* FROM scored s
+       WHERE s.admission_id NOT IN (SELECT admission_id FROM r1 WHERE r1.model_version = s.model_version
+                                    UNION ALL SELECT admission_id FROM r2 WHERE r2.model_version = s.model_version)
+       QUALIFY row_number() OVER (PARTITION BY s.model_version ORDER BY abs(s.p - 0.5), s.admission_id) = 1),
+r4 AS (SELECT s.* FROM scored s
+       WHERE s.p >= 0.5 AND NOT s.label
+         AND s.admission_id NOT IN (SELECT admission_id FROM r1 WHERE r1.model_version = s.model_version
+                                    UNION ALL SELECT admission_id FROM r2 WHERE r2.model_version = s.model_version
+                                    UNION ALL SELECT admission_id FROM r3 WHERE r3.model_version = s.model_version)
+       QUALIFY row_number() OVER (PARTITION BY s.model_version ORDER BY s.admission_id) = 1),
+r5 AS (SELECT s.* FROM scored s
+       WHERE s.p < 0.5 AND s.label
+         AND s.admission_id NOT IN (SELECT admission_id FROM r1 WHERE r1.model_version = s.model_version
+                                    UNION ALL SELECT admission_id FROM r2 WHERE r2.model_version = s.model_version
+                                    UNION ALL SELECT admission_id FROM r3 WHERE r3.model_version = s.model_version
+                                    UNION ALL SELECT admission_id FROM r4 WHERE r4.model_version = s.model_version)
+       QUALIFY row_number() OVER (PARTITION BY s.model_version ORDER BY s.admission_id) = 1)
+""")
