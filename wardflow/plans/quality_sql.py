@@ -127,3 +127,73 @@ SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, events, error
        latency_p95
 FROM w
 """
+
+
+def _in(col: str, values) -> str:
+    return f"{col} IN (" + ", ".join(f"'{v}'" for v in values) + ")"
+
+
+def _outside(col: str, lo=None, hi=None) -> str:
+    parts = [f"{col} IS NULL"] + ([f"{col} < {lo}"] if lo is not None else []) + (
+        [f"{col} > {hi}"] if hi is not None else [])
+    return "coalesce(" + " OR ".join(parts) + ", true)"
+
+
+def _rules() -> dict[str, list[tuple[str, str, str]]]:
+    from wardflow.operators.quality import VOCABULARY as V
+    return {
+        "patients": [
+            ("age_out_of_range", "age", _outside("age", 18, 98)),
+            ("missing_deprivation_decile", "deprivation_decile", "deprivation_decile IS NULL"),
+            ("deprivation_decile_out_of_range", "deprivation_decile",
+             "coalesce(deprivation_decile < 1 OR deprivation_decile > 10, false)"),
+            ("invalid_sex", "sex", f"coalesce(NOT {_in('sex', V['sex'])}, true)"),
+        ],
+        "admissions": [
+            ("news2_out_of_range", "initial_news2_score", _outside("initial_news2_score", 0, 20)),
+            ("missing_mobility_status", "mobility_status", "mobility_status IS NULL"),
+            ("invalid_mobility_status", "mobility_status",
+             f"mobility_status IS NOT NULL AND NOT {_in('mobility_status', V['mobility_status'])}"),
+            ("invalid_admission_type", "admission_type",
+             f"coalesce(NOT {_in('admission_type', V['admission_type'])}, true)"),
+        ],
+        "diagnoses": [
+            ("invalid_diagnosis_group", "diagnosis_group",
+             f"coalesce(NOT {_in('diagnosis_group', V['diagnosis_group'])}, true)"),
+            ("invalid_diagnosis_complexity", "diagnosis_complexity",
+             f"coalesce(NOT {_in('diagnosis_complexity', V['diagnosis_complexity'])}, true)"),
+        ],
+        "ward_capacity": [
+            ("staffed_beds_not_positive", "staffed_beds", "coalesce(staffed_beds <= 0, true)"),
+            ("occupied_beds_over_capacity", "occupied_beds", "coalesce(occupied_beds > staffed_beds, true)"),
+            ("negative_closed_beds", "closed_beds", _outside("closed_beds", 0)),
+            ("negative_isolation_capacity", "isolation_capacity", _outside("isolation_capacity", 0)),
+        ],
+        "workforce": [
+            ("invalid_registered_nurses", "registered_nurses", _outside("registered_nurses", 0)),
+            ("invalid_support_workers", "support_workers", _outside("support_workers", 0)),
+            ("invalid_medical_staff", "medical_staff", _outside("medical_staff", 0)),
+            ("negative_agency_hours", "agency_hours", _outside("agency_hours", 0)),
+            ("vacancy_rate_out_of_range", "vacancy_rate", _outside("vacancy_rate", 0, 1)),
+        ],
+        "outcomes": [
+            ("discharge_not_after_admission", "discharge_datetime",
+             "coalesce(discharge_datetime <= admitted, true)"),
+            ("length_of_stay_below_one", "length_of_stay_days", _outside("length_of_stay_days", 1)),
+            ("inconsistent_long_stay_flag", "long_stay_flag",
+             "coalesce(long_stay_flag <> (length_of_stay_days >= 7), true)"),
+        ],
+    }
+
+
+_OUTCOMES_WITH_ADMISSION = """(
+  SELECT o.*, a.admission_datetime AS admitted FROM outcomes o
+  LEFT JOIN (SELECT admission_id, admission_datetime FROM (SELECT *, row_number() OVER () AS pos FROM admissions)
+             WHERE admission_id IS NOT NULL
+             QUALIFY row_number() OVER (PARTITION BY admission_id ORDER BY pos) = 1) a
+    ON o.admission_id = a.admission_id)"""
+
+RULE_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS dataset, '{rule}' AS rule, {_KEY_TEXT[t]} AS record_identifier, '{col}' AS column_name "
+    f"FROM {_OUTCOMES_WITH_ADMISSION if t == 'outcomes' else t} WHERE {cond}"
+    for t, rules in _rules().items() for rule, col, cond in rules)
