@@ -239,8 +239,11 @@ def compare_populations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inject_defects(spark: SparkSession, data_dir: str, seed: int = 42,
                    rates: dict[str, float] | None = None) -> DataFrame:
-    """Ledger of defects injected into the clean patients (valid decile, first copy per id)."""
+    """Ledger of defects injected into the clean patients (valid decile, first
+    copy per id); the corrupted table is written to a fresh run folder."""
+    from wardflow.sources.sinks import new_run_dir
     pats = first_per_key(read_source(spark, data_dir, "patients", True), ["patient_id"])
     clean = pats.where(F.col("deprivation_decile").between(1, 10)).drop("_source_file", "_source_row")
-    _, ledger = quality.inject_defects(clean, seed, rates)
+    corrupted, ledger = quality.inject_defects(clean, seed, rates)
+    corrupted.write.mode("errorifexists").parquet(new_run_dir(spark, "corrupted_patients"))
     return ledger

@@ -197,3 +197,18 @@ RULE_VIOLATIONS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS dataset, '{rule}' AS rule, {_KEY_TEXT[t]} AS record_identifier, '{col}' AS column_name "
     f"FROM {_OUTCOMES_WITH_ADMISSION if t == 'outcomes' else t} WHERE {cond}"
     for t, rules in _rules().items() for rule, col, cond in rules)
+
+# Seeded defect picks over clean patients (valid decile, first copy per id), seed 42, rate 0.02 per rule.
+INJECT_DEFECTS_SQL = """
+WITH clean AS (
+  SELECT * FROM (SELECT *, row_number() OVER () AS pos FROM patients)
+  WHERE patient_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY pos) = 1),
+c AS (SELECT patient_id FROM clean WHERE deprivation_decile BETWEEN 1 AND 10),
+k AS (SELECT greatest(1, round(0.02 * count(*)))::BIGINT AS k FROM c),
+h AS (
+  SELECT r.rule, c.patient_id, sha256('42|' || r.rule || '|' || c.patient_id) AS hh
+  FROM c CROSS JOIN (VALUES ('null_decile'), ('duplicate_row'), ('age_out_of_range')) r(rule))
+SELECT rule, patient_id FROM h
+QUALIFY row_number() OVER (PARTITION BY rule ORDER BY hh, patient_id) <= (SELECT k FROM k)
+"""
