@@ -254,3 +254,15 @@ days AS (
         FROM actx WHERE context_available)
   GROUP BY 1, 2)
 """)
+
+# Eligible model-source keys of the build against a rebuild whose ledger keeps
+# only intentional issues.
+_INTENTIONAL_CTES = CURATED_CTES.replace("FROM quality_issues", "FROM (SELECT * FROM quality_issues WHERE intentional)")
+COMPARE_POPULATIONS_SQL = (
+    "WITH left_keys AS (WITH " + CURATED_CTES.strip()
+    + "\nSELECT DISTINCT admission_id FROM ms WHERE source_eligibility = 'eligible'),\n"
+    + "right_keys AS (WITH " + _INTENTIONAL_CTES.strip()
+    + "\nSELECT DISTINCT admission_id FROM ms WHERE source_eligibility = 'eligible')\n"
+    + "SELECT admission_id, 'left_only' AS side FROM (SELECT * FROM left_keys EXCEPT SELECT * FROM right_keys)\n"
+    + "UNION ALL\n"
+    + "SELECT admission_id, 'right_only' FROM (SELECT * FROM right_keys EXCEPT SELECT * FROM left_keys)\n")
