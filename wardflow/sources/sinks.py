@@ -1,8 +1,7 @@
 """Sinks: datasets, evidence, event logs and exports.
 
 Jobs that persist results write under a run folder inside the shared folder
-the cluster names in ``spark.checkpoint.dir`` (read from the session; it is
-only filled in here when a session has none, as in local runs).  Each run
+the cluster names in ``spark.checkpoint.dir``, read from the session.  Each run
 takes a fresh folder, so publishing never overwrites an earlier run.
 """
 
@@ -18,12 +17,14 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and job outputs of this session."""
+    """The shared folder for checkpoints and job outputs of this session.
+
+    A session without ``spark.checkpoint.dir``, such as a local trial, uses a
+    folder in its warehouse, which is shared as well.
+    """
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/_wardflow_shared"
-        spark.conf.set(CHECKPOINT_KEY, root)
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_wardflow_shared"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/checkpoints")
     return root.rstrip("/")
