@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm import decontaminate, packing, simhash
+from wardflow.llm import decontaminate, packing, quality_rules, secrets, simhash
 from wardflow.llm.common import table
 
 
@@ -28,3 +28,20 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as token pieces, packed into sequences of 2,048 tokens."""
     return packing.pack_documents(table(spark, data_dir, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of each document and whether the base rules and the learned decision list keep it."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    rules = quality_rules.learn_from_labels(docs, table(spark, data_dir, "labels"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return quality_rules.judge(docs, rules).select(
+        "doc_id", *[F.col(f"verdict.counts.{c}") for c in counts], "verdict.base_failed", "verdict.rule",
+        "verdict.kept")
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every secret-like string of each document, judged; its hash stands for the value."""
+    return secrets.scan_secrets(table(spark, data_dir, "documents")).select(
+        "doc_id", F.sha2("value", 256).alias("value_sha256"), F.col("length").cast("long").alias("length"),
+        "occurrences", "probability", "is_secret")
