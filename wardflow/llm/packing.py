@@ -13,6 +13,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +54,12 @@ class _WordTokens(dict):
         return ids
 
 
+@lru_cache(maxsize=1)
+def _word_tokens(path: str) -> _WordTokens:
+    """Kept while the worker lives, so later tasks find the words of earlier ones."""
+    return _WordTokens(path)
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 0, size: int = 2048) -> DataFrame:
     """Tokenise each document, add the end token and cut it into pieces of at most ``size`` tokens.
 
@@ -60,7 +67,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 0, size: in
     ids.  A NULL or empty text is the end token alone.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _WordTokens(tokenizer_file)
+        tokens = _word_tokens(tokenizer_file)
         end = np.asarray([end_id], "<u4").tobytes()
         for batch in batches:
             rows: list[tuple[int, int, int, int, int]] = []

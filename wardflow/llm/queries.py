@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm import decontaminate, packing, quality_rules, secrets, simhash
+from wardflow.llm import chat, decontaminate, packing, quality_rules, secrets, simhash, token_counts, warc
 from wardflow.llm.common import table
+from wardflow.sources.sinks import new_run_dir
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,3 +46,24 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return secrets.scan_secrets(table(spark, data_dir, "documents")).select(
         "doc_id", F.sha2("value", 256).alias("value_sha256"), F.col("length").cast("long").alias("length"),
         "occurrences", "probability", "is_secret")
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives, read them back and report each record."""
+    pages = table(spark, data_dir, "pages")
+    path = new_run_dir(spark, "llm/archives")
+    warc.write_archives(pages, path)
+    kind = pages.schema["page_id"].dataType
+    return warc.read_archives(spark, path, payload=False).select(
+        F.when(F.col("record_id") != "", F.col("record_id")).cast(kind).alias("page_id"), "payload_bytes",
+        "payload_digest", "record_type", F.col("refers_to").cast(kind).alias("refers_to"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of each document under the unigram vocabulary."""
+    return token_counts.with_token_count(table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation with its roles repaired, rendered turn by turn."""
+    return chat.format_conversations(table(spark, data_dir, "conversations"))

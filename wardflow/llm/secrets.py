@@ -64,8 +64,8 @@ def character_table(docs: DataFrame) -> DataFrame:
     """
     words = (docs.select(F.explode_outer(F.split("text", SPACE)).alias("word")).where("word <> ''")
              .groupBy("word").agg(F.count("*").alias("n")))
-    counts = (words.select(F.explode(_trigrams(F.col("word"))).alias("gram"), "n")
-              .groupBy("gram").agg(F.sum("n").alias("n")))
+    counts = saved(words.select(F.explode(_trigrams(F.col("word"))).alias("gram"), "n")
+                   .groupBy("gram").agg(F.sum("n").alias("n")), "trigrams")
     starts = counts.groupBy(F.substring("gram", 1, 2).alias("start")).agg(F.sum("n").alias("starts"))
     total = counts.agg(F.sum("n").alias("total"))
     return (counts.join(F.broadcast(starts), F.substring("gram", 1, 2) == F.col("start"))
