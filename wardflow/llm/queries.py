@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm import chat, decontaminate, packing, quality_rules, secrets, simhash, token_counts, warc
+from wardflow.llm import (chat, decontaminate, html_text, packing, quality_rules, secrets, simhash, substrings,
+                            token_counts, warc)
 from wardflow.llm.common import table
 from wardflow.sources.sinks import new_run_dir
 
@@ -67,3 +68,15 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation with its roles repaired, rendered turn by turn."""
     return chat.format_conversations(table(spark, data_dir, "conversations"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return html_text.extract_main_text(table(spark, data_dir, "pages")).withColumn(
+        "n_chars", F.char_length("text").cast("long"))
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without the passages of twenty words that also start earlier in the corpus."""
+    kept = substrings.remove_repeats(table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
