@@ -12,12 +12,12 @@ from wardflow.operators.ordering import exact_percentiles, global_position, runn
 from wardflow.sources.tables import first_per_key
 
 
-def test_running_totals_many_buckets_match_cumulative_sums(spark):
+def test_running_totals_many_parts_match_cumulative_sums(spark):
     rnd = random.Random(7)
     # One hot group holds most rows, so it is spread over many buckets.
     rows = [("hot" if i % 4 else f"g{i % 3}", i, rnd.randint(0, 9)) for i in range(400)]
     df = spark.createDataFrame(rows, "g string, k int, w int")
-    got = running_totals(df, ["k"], {"w": df["w"]}, ["g"], rows_per_bucket=25).select("g", "k", "w_before")
+    got = running_totals(df, ["k"], {"w": df["w"]}, ["g"], parts=9).select("g", "k", "w_before")
     got = {(r["g"], r["k"]): r["w_before"] for r in got.collect()}
     acc: dict[str, int] = {}
     for g, k, w in sorted(rows, key=lambda r: (r[0], r[1])):
@@ -27,7 +27,7 @@ def test_running_totals_many_buckets_match_cumulative_sums(spark):
 
 def test_global_position_is_a_dense_zero_based_order(spark):
     df = spark.createDataFrame([(i * 7 % 101, ) for i in range(101)], "k int")
-    pos = global_position(df, ["k"], rows_per_bucket=10).orderBy("k").collect()
+    pos = global_position(df, ["k"], parts=9).orderBy("k").collect()
     assert [r["position"] for r in pos] == list(range(101))
 
 
@@ -35,7 +35,7 @@ def test_exact_percentiles_interpolate_like_numpy(spark):
     values = [1.0, 2.0, 2.0, 4.0, 10.0, None, float("nan"), 7.5, 7.5, 7.5]
     df = spark.createDataFrame([("a", v) for v in values] + [("b", 3.0)], "g string, v double")
     got = {(r["g"], round(r["q"], 2)): r["value"]
-           for r in exact_percentiles(df, ["g"], "v", [0.0, 0.5, 0.95, 1.0], rows_per_bucket=3).collect()}
+           for r in exact_percentiles(df, ["g"], "v", [0.0, 0.5, 0.95, 1.0], parts=9).collect()}
     clean = [v for v in values if v is not None and not math.isnan(v)]
     for q in (0.0, 0.5, 0.95, 1.0):
         assert got[("a", q)] == pytest.approx(float(np.percentile(clean, q * 100)))
@@ -68,7 +68,7 @@ def test_ranking_metrics_match_pairwise_counts(spark):
     labels = [rnd.random() < s for s in scores]
     df = spark.createDataFrame([("m", s, y) for s, y in zip(scores, labels)] + [("one_class", 0.3, True)],
                                "m string, p double, label boolean")
-    got = {r["m"]: r for r in metrics.ranking_metrics(df, ["m"], rows_per_bucket=20).collect()}
+    got = {r["m"]: r for r in metrics.ranking_metrics(df, ["m"], parts=9).collect()}
     auc, ap = _brute_auc_ap(scores, labels)
     assert got["m"]["roc_auc"] == pytest.approx(auc)
     assert got["m"]["average_precision"] == pytest.approx(ap)

@@ -151,7 +151,8 @@ def numeric_drift(windows: DataFrame, baseline_rows: DataFrame, reference: DataF
     status = F.when(values < min_values, "insufficient_evidence").otherwise(
         worst_status(grade(F.col("psi"), 0.10, 0.25), grade(wass, 0.10, 0.25)))
     return out.select("window_id", "feature", values.alias("values"), "psi",
-                      F.when(values > 0, F.col("ks")).alias("ks"), wass.alias("wasserstein"),
+                      F.when(values > 0, F.col("ks")).when(F.col("b_max").isNull(), 0.0).alias("ks"),
+                      wass.alias("wasserstein"),
                       (F.col("w_mean") - F.col("b_mean")).alias("mean_shift"),
                       (F.col("w_median") - F.col("b_median")).alias("median_shift"), status.alias("status"))
 

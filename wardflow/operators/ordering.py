@@ -3,63 +3,23 @@
 A window ordered over a whole table (or over one large group) moves every row
 of that table or group into a single task.  The helpers here avoid that:
 
-1. take a small sample of the ordering keys and pick range boundaries once,
-   on the driver (at most ``max_buckets`` values, a proven size bound);
-2. assign each row to a range bucket with a balanced binary decision tree of
-   struct comparisons against those fixed boundaries (log2 of the bucket
-   count comparisons per row, deterministic on every re-evaluation);
-3. total each (group, bucket) and turn the totals into per-bucket offsets
-   (a table of at most buckets x groups rows);
-4. run the ordered window only inside each (group, bucket) and add the offset.
-
-Each bucket holds about ``rows_per_bucket`` rows, so no task sees more than
-that many rows however skewed the groups are: a hot group is spread over many
-buckets.  Small inputs (one bucket) fall back to a plain window.
+1. store the rows range-partitioned by their ordering keys, each with the
+   number of its part, so that a later read finds the same parts;
+2. total each (group, part) and turn the totals into offsets;
+3. run the ordered window only inside each (group, part) and add the offset.
+
+Spark sizes the parts, so they grow in number and not in size, and a hot group
+is spread over many of them.  Every input takes this path.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 1024
-
-
-def _lit_like(value, dtype) -> Column:
-    return F.lit(value).cast(dtype)
-
-
-def _bucket_expr(key: Column, bounds: list[Column]) -> Column:
-    """Index of the first boundary >= key (len(bounds) when none), by binary search."""
-
-    def node(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key <= bounds[mid], node(lo, mid)).otherwise(node(mid + 1, hi))
-
-    return node(0, len(bounds))
-
-
-def _choose_bounds(df: DataFrame, key_cols: list[str], n: int, buckets: int) -> list[Column]:
-    fraction = min(1.0, 40.0 * buckets / max(n, 1))
-    sample = (df.select(*key_cols).sample(withReplacement=False, fraction=fraction, seed=7)
-              .orderBy(*key_cols).collect())
-    if not sample:
-        return []
-    types = [df.schema[c].dataType for c in key_cols]
-    picked: list[tuple] = []
-    for i in range(1, buckets):
-        row = tuple(sample[min(len(sample) - 1, (i * len(sample)) // buckets)])
-        if not picked or row != picked[-1]:
-            picked.append(row)
-    return [F.struct(*[_lit_like(v, t).alias(c) for v, t, c in zip(row, types, key_cols)])
-            for row in picked]
+from wardflow.sources.sinks import stored
 
 
 def running_totals(
@@ -67,48 +27,33 @@ def running_totals(
     order_cols: Sequence[str],
     weights: Mapping[str, Column],
     partition_cols: Sequence[str] = (),
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-    max_buckets: int = MAX_BUCKETS,
+    parts: int | None = None,
 ) -> DataFrame:
     """Add ``<name>_before`` for each weight: the sum of that weight over rows
     strictly earlier in ascending ``order_cols`` within ``partition_cols``.
 
     (partition_cols, order_cols) must identify rows uniquely and hold no NULL,
     so that "earlier" is a total order.  Descending orders are expressed by
-    negating a numeric key before the call.
+    negating a numeric key before the call.  ``parts`` fixes the number of
+    parts, which Spark chooses otherwise.
     """
     order_cols, partition_cols = list(order_cols), list(partition_cols)
-    # The input is read up to three times (count, boundary sample, totals):
-    # keep it so that an expensive upstream plan runs once.
-    wdf = df.withColumns({f"_w_{k}": v for k, v in weights.items()}).persist(StorageLevel.MEMORY_AND_DISK)
-    n = wdf.count()
-    buckets = min(max_buckets, max(1, math.ceil(n / max(rows_per_bucket, 1))))
-    bounds = _choose_bounds(wdf, partition_cols + order_cols, n, buckets) if buckets > 1 else []
-    key = F.struct(*[F.col(c) for c in partition_cols + order_cols])
-    wdf = wdf.withColumn("_bucket", _bucket_expr(key, bounds) if bounds else F.lit(0))
-
-    names = list(weights)
-    if not bounds:
-        # One bucket: every offset is zero, so the ordered window alone answers.
-        alone = Window.partitionBy(*partition_cols).orderBy(*order_cols).rowsBetween(
+    keys = partition_cols + order_cols
+    # Stored first, because range partitioning reads its input once more to find the bounds.
+    rows = stored(df.withColumns({f"_w_{k}": v for k, v in weights.items()}), "ordering")
+    ranged = rows.repartitionByRange(parts, *keys) if parts else rows.repartitionByRange(*keys)
+    ranged = stored(ranged.withColumn("_part", F.spark_partition_id()), "ordering")
+
+    def before(column: str, *by: str) -> Column:
+        earlier = Window.partitionBy(*partition_cols, *by).orderBy(*(order_cols if by else ["_part"])).rowsBetween(
             Window.unboundedPreceding, -1)
-        out = wdf.withColumns({f"{k}_before": F.coalesce(F.sum(f"_w_{k}").over(alone), F.lit(0)) for k in names})
-        return out.drop("_bucket", *[f"_w_{k}" for k in names])
-    totals = wdf.groupBy(*partition_cols, "_bucket").agg(
-        *[F.sum(f"_w_{k}").alias(f"_t_{k}") for k in names])
-    earlier = Window.partitionBy(*partition_cols).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *partition_cols, "_bucket",
-        *[F.coalesce(F.sum(f"_t_{k}").over(earlier), F.lit(0)).alias(f"_o_{k}") for k in names])
-
-    inside = Window.partitionBy(*partition_cols, "_bucket").orderBy(*order_cols).rowsBetween(
-        Window.unboundedPreceding, -1)
-    out = wdf.join(offsets, on=[*partition_cols, "_bucket"], how="left")
-    out = out.withColumns({
-        f"{k}_before": F.coalesce(F.sum(f"_w_{k}").over(inside), F.lit(0)) + F.col(f"_o_{k}")
-        for k in names})
-    return out.drop("_bucket", *[f"_w_{k}" for k in names], *[f"_o_{k}" for k in names])
+        return F.coalesce(F.sum(column).over(earlier), F.lit(0))
+
+    totals = ranged.groupBy(*partition_cols, "_part").agg(*[F.sum(f"_w_{k}").alias(f"_t_{k}") for k in weights])
+    offsets = totals.select(*partition_cols, "_part", *[before(f"_t_{k}").alias(f"_o_{k}") for k in weights])
+    out = ranged.join(offsets, on=[*partition_cols, "_part"]).withColumns(
+        {f"{k}_before": before(f"_w_{k}", "_part") + F.col(f"_o_{k}") for k in weights})
+    return out.drop("_part", *[f"_w_{k}" for k in weights], *[f"_o_{k}" for k in weights])
 
 
 def global_position(df: DataFrame, order_cols: Sequence[str], partition_cols: Sequence[str] = (),

@@ -16,11 +16,11 @@ from wardflow.operators.ordering import global_position
 
 # (name, child table, child key, parent table, parent key) of each declared relationship.
 RELATIONSHIPS = (
-    ("admissions.patient_id->patients.patient_id", "admissions", "patient_id", "patients", "patient_id"),
-    ("diagnoses.admission_id->admissions.admission_id", "diagnoses", "admission_id", "admissions", "admission_id"),
-    ("outcomes.admission_id->admissions.admission_id", "outcomes", "admission_id", "admissions", "admission_id"),
-    ("admissions.ward_id->ward_capacity.ward_id", "admissions", "ward_id", "ward_capacity", "ward_id"),
-    ("workforce.ward_id->ward_capacity.ward_id", "workforce", "ward_id", "ward_capacity", "ward_id"),
+    ("admissions.patient_id -> patients.patient_id", "admissions", "patient_id", "patients", "patient_id"),
+    ("diagnoses.admission_id -> admissions.admission_id", "diagnoses", "admission_id", "admissions", "admission_id"),
+    ("outcomes.admission_id -> admissions.admission_id", "outcomes", "admission_id", "admissions", "admission_id"),
+    ("admissions.ward_id -> ward_capacity.ward_id", "admissions", "ward_id", "ward_capacity", "ward_id"),
+    ("workforce.ward_id -> ward_capacity.ward_id", "workforce", "ward_id", "ward_capacity", "ward_id"),
 )
 
 # Closed vocabularies of the source tables.

@@ -12,13 +12,17 @@ import json
 from functools import cached_property
 
 from pyspark import StorageLevel
+from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel, RandomForestClassificationModel
+from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.columns import temporal_columns
 from wardflow.operators import features as feat
 from wardflow.operators import metrics, models
+from wardflow.operators.features import FeatureState
 from wardflow.operators.quality import table_fingerprint
+from wardflow.operators.scoring import Bundle, state_fingerprint
 from wardflow.plans.curated import CuratedBuild
 from wardflow.sources.sinks import checkpointed, new_run_dir, write_dataset
 
@@ -225,12 +229,32 @@ def train_and_select(spark: SparkSession, data_dir: str, families: tuple[str, ..
                                        "brier double, recall double, threshold double, selected boolean")
 
 
-def save_bundle(spark: SparkSession, run: ModellingRun, family: str, fitted: dict, fingerprints: dict) -> str:
-    path = new_run_dir(spark, "bundles")
+MODEL_CLASSES = {"logistic": LogisticRegressionModel, "random_forest": RandomForestClassificationModel,
+                 "boosted_trees": GBTClassificationModel}
+CALIBRATOR_CLASSES = {"sigmoid": LogisticRegressionModel, "isotonic": IsotonicRegressionModel}
+
+
+def load_bundle(spark: SparkSession, path: str) -> Bundle:
+    """Read a saved bundle; one whose features or preprocessing differ from what was saved is refused."""
+    meta = json.loads(spark.read.text(path + "/meta").first()[0])
+    method = meta["calibration"]
+    calibrator = models.Calibrator(method, CALIBRATOR_CLASSES[method].load(path + "/calibrator")
+                                   if method != "none" else None)
+    bundle = Bundle(FeatureState.from_json(meta["state"]), MODEL_CLASSES[meta["family"]].load(path + "/model"),
+                    calibrator, meta["threshold"], meta["features"], meta["family"])
+    bundle.check(meta["features"], meta["fingerprint"])
+    return bundle
+
+
+def save_bundle(spark: SparkSession, run: ModellingRun, family: str, fitted: dict, fingerprints: dict,
+                path: str | None = None) -> str:
+    """Write model, calibrator and, last, the description that marks the bundle as complete."""
+    path = path or new_run_dir(spark, "bundles")
     fitted["model"].write().overwrite().save(path + "/model")
     if fitted["calibrator"].model is not None:
         fitted["calibrator"].model.write().overwrite().save(path + "/calibrator")
     meta = {"family": family, "calibration": fitted["calibration"], "threshold": fitted["threshold"],
-            "features": run.feature_names, "state": run.state.to_json(), "split_fingerprints": fingerprints}
+            "features": run.feature_names, "state": run.state.to_json(),
+            "fingerprint": state_fingerprint(run.state), "split_fingerprints": fingerprints}
     spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.text(path + "/meta")
     return path

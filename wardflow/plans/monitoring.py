@@ -124,9 +124,11 @@ class MonitoringRun:
                          ("categorical", self.categorical()), ("prediction", self.prediction()),
                          ("performance", perf), ("calibration", cal), ("operational", self.operational())):
             worst = df.groupBy("window_id").agg(F.max(severity_rank("status")).alias("_r"))
+            # A window without labels has no row in the sections that need them.
+            absent = "insufficient_evidence" if name in ("performance", "calibration") else "pass"
             parts.append(ids.join(worst, "window_id", "left").select(
-                "window_id", F.lit(name).alias("section"), _rank_to_status(F.coalesce("_r", F.lit(0)))
-                .alias("status")))
+                "window_id", F.lit(name).alias("section"),
+                F.coalesce(_rank_to_status(F.col("_r")), F.lit(absent)).alias("status")))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)

@@ -426,7 +426,8 @@ raw AS ({rows}),
 grid AS (SELECT i.window_id, s.section FROM ids i CROSS JOIN (VALUES {", ".join(f"('{n}')" for n in names)})
          s(section)),
 sec AS (
-  SELECT g.window_id, g.section, coalesce(max(r.r), 0) AS r
+  SELECT g.window_id, g.section,
+         coalesce(max(r.r), CASE WHEN g.section IN ('performance', 'calibration') THEN 1 ELSE 0 END) AS r
   FROM grid g LEFT JOIN raw r ON g.window_id = r.window_id AND g.section = r.section
   GROUP BY g.window_id, g.section)
 """

@@ -16,6 +16,7 @@ re-running a batch changes nothing and two merges equal one load.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 from collections.abc import Mapping, Sequence
@@ -29,7 +30,7 @@ from wardflow.operators.ordering import global_position
 from wardflow.plans.curated import DATASET_VERSION, CuratedBuild
 from wardflow.sources.provenance import assert_verified, source_manifest, verify_checksums
 from wardflow.sources.provenance import ingest_with_provenance as ingest
-from wardflow.sources.sinks import new_run_dir, shared_root
+from wardflow.sources.sinks import new_run_dir, shared_root, stored
 from wardflow.sources.tables import CLINICAL_TABLES, SOURCE_KEYS, first_per_key, read_source
 
 SOURCE_TABLES = CLINICAL_TABLES + ("quality_issues",)
@@ -92,16 +93,19 @@ def write_manifest(spark: SparkSession, data_dir: str, path: str,
 
 def verify_source_checksums(spark: SparkSession, data_dir: str, manifest_path: str | None = None,
                             tables: Sequence[str] = CLINICAL_TABLES) -> DataFrame:
-    """Compare the source files with a build manifest (written from the current
-    files when no manifest exists yet) and fail on a missing or changed file.
+    """Compare the source files with the manifest of their folder and fail on a
+    missing or changed file.  The first run writes the manifest; by default it
+    stays in the shared folder, so later runs compare with that state.
     Returns one row per file with its status."""
-    manifest_path = manifest_path or new_run_dir(spark, "manifests")
+    name = hashlib.sha256(f"{data_dir.rstrip('/')} {' '.join(tables)}".encode()).hexdigest()[:16]
+    manifest_path = manifest_path or f"{shared_root(spark)}/manifests/{name}"
     if _exists(spark, manifest_path):
         manifest = spark.read.schema("table_name string, file_name string, sha256 string, bytes long").json(
             manifest_path)
     else:
         manifest = write_manifest(spark, data_dir, manifest_path, tables)
-    result = verify_checksums(source_manifest(spark, data_dir, tuple(tables)), manifest).cache()
+    # Stored, not cached: a cached plan would answer the next call without reading the files again.
+    result = stored(verify_checksums(source_manifest(spark, data_dir, tuple(tables)), manifest), "verified")
     assert_verified(result)
     return result.select("table_name", "file_name", "expected_sha256", "actual_sha256", "status")
 
@@ -194,7 +198,8 @@ def build_curated_database(spark: SparkSession, data_dir: str, build_id: str | N
     if _exists(spark, final):
         raise FileExistsError(f"build {build_id} is already published")
     staging = f"{root}/builds/_staging-{uuid.uuid4().hex[:12]}"
-    verify_source_checksums(spark, data_dir, f"{staging}/metadata/source_manifest")
+    verify_source_checksums(spark, data_dir)
+    write_manifest(spark, data_dir, f"{staging}/metadata/source_manifest")
     build = CuratedBuild(spark, data_dir, dataset_version, build_id)
 
     for t in SOURCE_TABLES:

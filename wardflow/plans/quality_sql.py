@@ -25,15 +25,15 @@ FROM {t} GROUP BY {k} HAVING count(*) > 1""" for t, k in _KEY_TEXT.items())
 
 # (name, child, child key, parent, parent key, child's first column)
 _RELATIONSHIPS = (
-    ("admissions.patient_id->patients.patient_id", "admissions", "patient_id", "patients", "patient_id",
+    ("admissions.patient_id -> patients.patient_id", "admissions", "patient_id", "patients", "patient_id",
      "admission_id"),
-    ("diagnoses.admission_id->admissions.admission_id", "diagnoses", "admission_id", "admissions", "admission_id",
+    ("diagnoses.admission_id -> admissions.admission_id", "diagnoses", "admission_id", "admissions", "admission_id",
      "diagnosis_id"),
-    ("outcomes.admission_id->admissions.admission_id", "outcomes", "admission_id", "admissions", "admission_id",
+    ("outcomes.admission_id -> admissions.admission_id", "outcomes", "admission_id", "admissions", "admission_id",
      "admission_id"),
-    ("admissions.ward_id->ward_capacity.ward_id", "admissions", "ward_id", "ward_capacity", "ward_id",
+    ("admissions.ward_id -> ward_capacity.ward_id", "admissions", "ward_id", "ward_capacity", "ward_id",
      "admission_id"),
-    ("workforce.ward_id->ward_capacity.ward_id", "workforce", "ward_id", "ward_capacity", "ward_id",
+    ("workforce.ward_id -> ward_capacity.ward_id", "workforce", "ward_id", "ward_capacity", "ward_id",
      "workforce_record_id"),
 )
 

@@ -9,17 +9,23 @@ smaller part files anyway.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.sources.tables import SOURCE_SCHEMAS, require_columns, table_path
 
 
+def place_below(path: str, file: Column) -> Column:
+    """A file's path from the last part of ``path`` on, so that equal names in two folders differ."""
+    top = path.rstrip("/").rpartition("/")[2]
+    return F.concat(F.lit(top), F.substring_index(file, "/" + top, -1))
+
+
 def file_checksums(spark: SparkSession, path: str) -> DataFrame:
-    """One row per Parquet file under ``path``: base name and SHA-256 of its bytes."""
+    """One row per Parquet file under ``path``: its place below that folder and the SHA-256 of its bytes."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
              .option("recursiveFileLookup", "true").load(path))
-    return files.select(F.element_at(F.split("path", "/"), -1).alias("file_name"),
+    return files.select(place_below(path, F.col("path")).alias("file_name"),
                         F.sha2("content", 256).alias("sha256"), F.col("length").alias("bytes"))
 
 
@@ -35,9 +41,10 @@ def ingest_with_provenance(spark: SparkSession, data_dir: str, table: str, run_i
     declared = SOURCE_SCHEMAS[table].fieldNames()
     require_columns(raw, declared, f"source table {table}")
     rows = raw.select(*declared, F.col("_metadata.file_name").alias("_source_file"),
-                      (F.col("_metadata.row_index") + 1).alias("_source_row_number"))
+                      (F.col("_metadata.row_index") + 1).alias("_source_row_number"),
+                      place_below(path, F.col("_metadata.file_path")).alias("_place"))
     sums = file_checksums(spark, path).select(F.col("file_name").alias("_f"), F.col("sha256").alias("_source_sha256"))
-    return rows.join(sums, F.col("_source_file") == F.col("_f"), "left").select(
+    return rows.join(sums, F.col("_place") == F.col("_f"), "left").select(
         *declared, "_source_file", "_source_row_number",
         F.lit(run_id).alias("_run_id"), F.lit(dataset_version).alias("_dataset_version"),
         F.lit(config_fingerprint).alias("_config_fingerprint"), "_source_sha256")

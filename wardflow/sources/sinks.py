@@ -34,6 +34,13 @@ def new_run_dir(spark: SparkSession, kind: str) -> str:
     return f"{shared_root(spark)}/{kind}/run-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, kind: str) -> DataFrame:
+    """Write a table to the shared folder and read it back, which cuts its lineage."""
+    path = new_run_dir(df.sparkSession, kind)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
