@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from wardflow.llm.common import saved
+
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
@@ -37,6 +39,7 @@ OUTSIDE_NAMES = frozenset("ad ads advert adverts advertisement banner cookie coo
                           "navbar navigation breadcrumb breadcrumbs header footer comment comments disqus share social "
                           "related promo sponsor sponsored popup modal newsletter subscribe".split())
 ARTICLE = re.compile(r"(?:^|/)(?:article|main)\b")
+BROADCAST_CHARS = 50_000_000  # of all templates; larger sets are joined by shuffle
 LEAST_TOKENS, LEAST_PAGES = 3, 2  # of an equivalence class that is part of a template
 
 
@@ -165,8 +168,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         return content_slots([tuple(t) for t in tokens])
 
     # One row a token: bounded by the different markup of a host, not by its pages.
-    templates = vectors.groupBy("host").agg(slots(F.collect_list(
-        F.struct("token", "vector", "pages", "chars", "constant"))).alias("slots"))
+    templates = saved(vectors.groupBy("host").agg(slots(F.collect_list(
+        F.struct("token", "vector", "pages", "chars", "constant"))).alias("slots")), "templates")
+    size = templates.agg(F.sum(F.length(F.array_join("slots", ",")))).first()[0] or 0
+    if size <= BROADCAST_CHARS:
+        templates = F.broadcast(templates)  # a host with very many pages then stays spread out
 
     @F.pandas_udf("string")
     def text(html: pd.Series, slots: pd.Series) -> pd.Series:
