@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from wardflow.llm.common import saved
 
-CACHED_CHUNKS = 400_000  # tokenised words that a worker remembers, about 60 MB
+CACHED_CHUNKS = 1_000_000  # tokenised words that a worker remembers, about 150 MB
 PIECES = "doc_id {id}, piece int, start long, length long, ids_crc32 long"
 
 
@@ -48,7 +48,12 @@ class _WordTokens(dict):
         self.encode = Tokenizer.from_file(path).encode
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = np.asarray(self.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
+        if chunk[-1] in ",." and chunk[:-1].isalpha() and max(chunk) <= "\xFF":  # Latin letters and marks part
+            ids = self[chunk[:-1]] + self[chunk[-1]]
+        elif chunk.isascii() and chunk != chunk.lower() and "<|" not in chunk:  # and lower-cases
+            ids = self[chunk.lower()]
+        else:
+            ids = np.asarray(self.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
         if len(self) < CACHED_CHUNKS:
             self[chunk] = ids
         return ids
