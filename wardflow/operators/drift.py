@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from wardflow.functions.columns import grade, risk_band, worst_status
 from wardflow.operators import metrics
-from wardflow.operators.ordering import exact_percentiles, running_totals
+from wardflow.operators.ordering import exact_percentiles, percentiles_of_counts, running_totals
 
 EPS = 1e-8
 NULL_LEVEL = "__null__"
@@ -118,25 +118,29 @@ def numeric_drift(windows: DataFrame, baseline_rows: DataFrame, reference: DataF
               .fillna(0, ["a_n", "e_n"]))
     psi = psi_from_counts(psi_in.where((F.col("a_total") > 0) & (F.col("e_total") > 0)), ["window_id", "feature"])
 
-    # KS: empirical CDFs over the merged distinct values of both samples.
-    b_counts = b_long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("e_n"))
-    w_counts = w_long.groupBy("window_id", "feature", "value").agg(F.count(F.lit(1)).alias("a_n"))
-    merged = (pairs.join(b_counts, "feature").select("window_id", "feature", "value", "e_n",
-                                                     F.lit(0).cast("long").alias("a_n"))
-              .unionByName(w_counts.withColumn("e_n", F.lit(0).cast("long")))
-              .groupBy("window_id", "feature", "value").agg(F.sum("e_n").alias("e_n"), F.sum("a_n").alias("a_n")))
-    cdf = running_totals(merged, ["value"], {"e": F.col("e_n"), "a": F.col("a_n")}, ["window_id", "feature"])
-    cdf = cdf.join(w_tot.select("window_id", "feature", "a_total"), ["window_id", "feature"], "left").join(
-        b_tot, "feature", "left")
-    gap = F.abs((F.col("e_before") + F.col("e_n")) / F.col("e_total")
-                - (F.col("a_before") + F.col("a_n")) / F.col("a_total"))
+    # Both samples collapse to (value, rows) and are ranked in one pass.  The baseline is a group of its own,
+    # under a window id that no month can take.  It also lists the windows' values, with no rows, so that
+    # its distribution can be read at each of them.
+    w_counts = w_long.groupBy("window_id", "feature", "value").agg(F.count(F.lit(1)).alias("_cnt"))
+    b_counts = (b_long.withColumn("_cnt", F.lit(1).cast("long"))
+                .unionByName(w_counts.select("feature", "value", F.lit(0).cast("long").alias("_cnt")))
+                .groupBy("feature", "value").agg(F.sum("_cnt").alias("_cnt")))
+    ranked = running_totals(w_counts.unionByName(b_counts.withColumn("window_id", F.lit(BASELINE_GROUP))), ["value"],
+                            {"_cnt": F.col("_cnt")}, ["window_id", "feature"])
+
+    # KS: between two values of a window only the baseline's distribution moves, so the largest gap
+    # is found at a window value or just below one.
+    below, up_to = F.col("_cnt_before"), F.col("_cnt_before") + F.col("_cnt")
+    b_cdf = ranked.where(F.col("window_id") == BASELINE_GROUP).select(
+        "feature", "value", below.alias("e_below"), up_to.alias("e_up_to"))
+    cdf = (ranked.where(F.col("window_id") != BASELINE_GROUP).join(b_cdf, ["feature", "value"])
+           .join(w_tot.select("window_id", "feature", "a_total"), ["window_id", "feature"]).join(b_tot, "feature"))
+    gap = F.greatest(F.abs(F.col("e_below") / F.col("e_total") - below / F.col("a_total")),
+                     F.abs(F.col("e_up_to") / F.col("e_total") - up_to / F.col("a_total")))
     ks = cdf.groupBy("window_id", "feature").agg(F.max(gap).alias("ks"))
 
     # Wasserstein over 101 exact quantiles, normalised by the baseline range.
-    # One percentile pass for windows and baseline: the baseline is a group of
-    # its own under a window id that no yyyy-MM window can take.
-    both = w_long.unionByName(b_long.withColumn("window_id", F.lit(BASELINE_GROUP)))
-    q = exact_percentiles(both, ["window_id", "feature"], "value", PERCENTS)
+    q = percentiles_of_counts(ranked, ["window_id", "feature"], "value", PERCENTS)
     wq = q.where(F.col("window_id") != BASELINE_GROUP).withColumnRenamed("value", "wv")
     bq = q.where(F.col("window_id") == BASELINE_GROUP).select("feature", "q", F.col("value").alias("bv"))
     wd = wq.join(bq, ["feature", "q"]).groupBy("window_id", "feature").agg(
@@ -301,15 +305,22 @@ def load_event_log(events: DataFrame) -> DataFrame:
 
 
 def operational_metrics(events: DataFrame, keys: Sequence[str], min_p99: int = 20) -> DataFrame:
-    """Error rate, exact latency percentiles and special-event counts per key."""
+    """Error rate, exact latency percentiles and special-event counts per key.
+
+    Every event needs a latency, which events that are not quarantined have.
+    Events of equal latency collapse first, and all figures come from those rows.
+    """
     keys = list(keys)
-    counts = events.groupBy(*keys).agg(
+    per_latency = events.groupBy(*keys, "latency_ms").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(~F.coalesce(F.col("success"), F.lit(False))).alias("errors"),
         F.count_if(F.col("review_mode") == F.lit(True)).alias("review_mode_events"),
         F.count_if(F.col("registry_version").isNull()).alias("unknown_version_events"),
         F.count_if(F.col("probability").isNull()).alias("no_probability_events"))
-    q = exact_percentiles(events, keys, "latency_ms", [0.5, 0.95, 0.99])
+    ranked = running_totals(per_latency.withColumn("_cnt", F.col("events")), ["latency_ms"], {"_cnt": F.col("_cnt")}, keys)
+    counts = ranked.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in (
+        "events", "errors", "review_mode_events", "unknown_version_events", "no_probability_events")])
+    q = percentiles_of_counts(ranked, keys, "latency_ms", [0.5, 0.95, 0.99])
     lat = q.groupBy(*keys).agg(*[F.max(F.when(F.col("q") == v, F.col("value"))).alias(n)
                                  for v, n in ((0.5, "latency_p50"), (0.95, "latency_p95"), (0.99, "_p99"))])
     out = counts.join(lat, keys, "left")

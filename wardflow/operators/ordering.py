@@ -81,7 +81,15 @@ def exact_percentiles(
     v = df.where(F.col(value_col).isNotNull() & ~F.isnan(F.col(value_col).cast("double")))
     counts = v.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_cnt"))
     ranked = running_totals(counts, [value_col], {"_cnt": F.col("_cnt")}, group_cols, **kw)
-    totals = counts.groupBy(*group_cols).agg(F.sum("_cnt").alias("_total"))
+    return percentiles_of_counts(ranked, group_cols, value_col, probs)
+
+
+def percentiles_of_counts(ranked: DataFrame, group_cols: Sequence[str], value_col: str,
+                          probs: Sequence[float] | Column) -> DataFrame:
+    """``exact_percentiles`` of rows that are already collapsed to distinct values,
+    each with its number of rows ``_cnt`` and the rows below it, ``_cnt_before``."""
+    group_cols = list(group_cols)
+    totals = ranked.groupBy(*group_cols).agg(F.sum("_cnt").alias("_total"))
     qs = probs if isinstance(probs, Column) else F.array(*[F.lit(float(q)) for q in probs])
     ranked = ranked.join(totals, on=group_cols, how="inner")
     start, stop = F.col("_cnt_before"), F.col("_cnt_before") + F.col("_cnt")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.columns import temporal_columns
 from wardflow.operators import curate, quality, splits
+from wardflow.sources.sinks import new_run_dir, stored
 from wardflow.sources.tables import CLINICAL_TABLES, first_per_key, read_source
 
 DATASET_VERSION = "v1"
@@ -83,21 +84,25 @@ class CuratedBuild:
 def ingest_with_provenance(spark: SparkSession, data_dir: str, run_id: str = "run-0001",
                            dataset_version: str = DATASET_VERSION,
                            config_fingerprint: str = "config-0001") -> DataFrame:
+    """Write the raw admissions table, with the origin of every row."""
     from wardflow.sources.provenance import ingest_with_provenance as ingest
-    return ingest(spark, data_dir, "admissions", run_id, dataset_version, config_fingerprint)
+    return stored(ingest(spark, data_dir, "admissions", run_id, dataset_version, config_fingerprint), "raw/admissions")
 
 
 def quality_issue_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return curate.issue_ledger(read_source(spark, data_dir, "quality_issues"))
+    """Write the quality issue table, with the treatment of every issue."""
+    return stored(curate.issue_ledger(read_source(spark, data_dir, "quality_issues")), "quality/quality_issues")
 
 
 def quarantine_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return curate.quarantine_records(read_source(spark, data_dir, "quality_issues"))
+    """Write the list of records that the ledger holds back."""
+    return stored(curate.quarantine_records(read_source(spark, data_dir, "quality_issues")), "quality/rejected_records")
 
 
 def stage_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return curate.stage_admissions(read_source(spark, data_dir, "admissions"),
-                                   read_source(spark, data_dir, "quality_issues"))
+    """Write the staged admissions table."""
+    return stored(curate.stage_admissions(read_source(spark, data_dir, "admissions"),
+                                          read_source(spark, data_dir, "quality_issues")), "staged/admissions")
 
 
 def governed_outcomes(spark: SparkSession, data_dir: str, cutoff_days: int = 7) -> DataFrame:
@@ -130,7 +135,8 @@ def model_source_view(spark: SparkSession, data_dir: str, dataset_version: str =
 
 
 def admission_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
-    return CuratedBuild(spark, data_dir).assessed.select(
+    """Write kept rows and excluded rows, with their reasons, to folders of their own."""
+    return stored(CuratedBuild(spark, data_dir).assessed, "eligibility", apart_by="eligible").select(
         "admission_id", "patient_id", "eligible", "first_reason", "reasons")
 
 
@@ -230,18 +236,18 @@ def compare_populations(spark: SparkSession, data_dir: str) -> DataFrame:
     right_b = CuratedBuild(spark, data_dir, issues=left_b.issues.where(F.col("intentional") == F.lit(True)))
 
     def keys(b: CuratedBuild) -> DataFrame:
-        return b.model_source.where(F.col("source_eligibility") == "eligible").select("admission_id").distinct()
+        return b.model_source.where(F.col("source_eligibility") == "eligible").select("admission_id")
 
-    left, right = keys(left_b), keys(right_b)
-    return (left.subtract(right).withColumn("side", F.lit("left_only"))
-            .unionByName(right.subtract(left).withColumn("side", F.lit("right_only"))))
+    both = keys(left_b).withColumn("side", F.lit("left_only")).unionByName(
+        keys(right_b).withColumn("side", F.lit("right_only")))
+    return both.groupBy("admission_id").agg(F.min("side").alias("side"), F.max("side").alias("_other")).where(
+        F.col("side") == F.col("_other")).drop("_other")
 
 
 def inject_defects(spark: SparkSession, data_dir: str, seed: int = 42,
                    rates: dict[str, float] | None = None) -> DataFrame:
     """Ledger of defects injected into the clean patients (valid decile, first
     copy per id); the corrupted table is written to a fresh run folder."""
-    from wardflow.sources.sinks import new_run_dir
     pats = first_per_key(read_source(spark, data_dir, "patients", True), ["patient_id"])
     clean = pats.where(F.col("deprivation_decile").between(1, 10)).drop("_source_file", "_source_row")
     corrupted, ledger = quality.inject_defects(clean, seed, rates)

@@ -6,26 +6,31 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wardflow.functions.columns import SEVERITY_RANK, severity_rank, utc_wall_clock, worst_status
 from wardflow.operators import drift
 from wardflow.operators.ordering import global_position
 from wardflow.plans.curated import CuratedBuild
 from wardflow.plans.evaluation import first_scores
-from wardflow.sources.sinks import checkpointed, new_run_dir, path_exists, shared_root, write_evidence
+from wardflow.sources.sinks import checkpointed, new_run_dir, path_exists, shared_root, stored, write_evidence
 from wardflow.sources.tables import first_per_key, read_source
 
 NUMERIC = ("age", "initial_news2_score", "deprivation_decile", "occupancy_rate", "probability")
 CATEGORICAL = ("postcode_region", "admission_type", "primary_diagnosis_group")
 MONITORED = NUMERIC + CATEGORICAL
-WINDOW_COLUMNS = ("admission_id", "window_id", "model_version", "probability", "label", "age",
-                  "initial_news2_score", "deprivation_decile", "occupancy_rate", "postcode_region",
-                  "admission_type", "primary_diagnosis_group")
-SECTIONS = ("schema", "missingness", "numeric", "categorical", "prediction", "performance", "calibration",
-            "operational")
+# The columns that every monitored window must have, in this order.
+WINDOW_SCHEMA = T.StructType([
+    T.StructField("admission_id", T.StringType()), T.StructField("window_id", T.StringType()),
+    T.StructField("model_version", T.StringType()), T.StructField("probability", T.DoubleType()),
+    T.StructField("label", T.BooleanType()), T.StructField("age", T.IntegerType()),
+    T.StructField("initial_news2_score", T.IntegerType()), T.StructField("deprivation_decile", T.IntegerType()),
+    T.StructField("occupancy_rate", T.DoubleType()), T.StructField("postcode_region", T.StringType()),
+    T.StructField("admission_type", T.StringType()), T.StructField("primary_diagnosis_group", T.StringType())])
+WINDOW_COLUMNS = tuple(WINDOW_SCHEMA.fieldNames())
+SPLIT_COLUMNS = ("scored_at", "patient_id")
 MIN_BASELINE_ROWS = 50
 
 
@@ -41,19 +46,37 @@ def assemble_window_from(scores: DataFrame, model_source: DataFrame, outcomes: D
         "admission_id", F.when(F.col("length_of_stay_days").isNotNull(), F.col("length_of_stay_days") >= 7)
         .alias("label"))
     return s.join(ms, "admission_id", "inner").join(oc, "admission_id", "left").select(
-        *WINDOW_COLUMNS, "scored_at", "patient_id")
+        *WINDOW_COLUMNS, *SPLIT_COLUMNS)
 
 
 class MonitoringRun:
-    def __init__(self, spark: SparkSession, data_dir: str, baseline_year: str = "2024"):
+    """One monitoring run over the windows of a data directory, or over ``windows`` where given.
+
+    Each section is computed once and written under the run folder; status,
+    alerts and decisions are derived from the written rows.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, baseline_year: str = "2024",
+                 windows: DataFrame | None = None):
         self.spark, self.data_dir, self.baseline_year = spark, data_dir, baseline_year
+        self._windows = windows
 
     @cached_property
-    def windows(self) -> DataFrame:
+    def run_dir(self) -> str:
+        return new_run_dir(self.spark, "monitoring")
+
+    @cached_property
+    def window_plan(self) -> DataFrame:
+        """The windows as a plan; no row is read for it."""
+        if self._windows is not None:
+            return self._windows
         b = CuratedBuild(self.spark, self.data_dir)
-        w = assemble_window_from(read_source(self.spark, self.data_dir, "window_scores"), b.model_source,
-                                 read_source(self.spark, self.data_dir, "outcomes", True))
-        return checkpointed(w)
+        return assemble_window_from(read_source(self.spark, self.data_dir, "window_scores"), b.model_source,
+                                    read_source(self.spark, self.data_dir, "outcomes", True))
+
+    @cached_property
+    def windows(self) -> DataFrame:
+        return checkpointed(self.window_plan)
 
     @cached_property
     def baseline_rows(self) -> DataFrame:
@@ -65,7 +88,7 @@ class MonitoringRun:
 
     @cached_property
     def numeric_reference(self) -> DataFrame:
-        return drift.numeric_baseline(self.baseline_rows, NUMERIC).persist(StorageLevel.MEMORY_AND_DISK)
+        return stored(drift.numeric_baseline(self.baseline_rows, NUMERIC), "monitoring_reference")
 
     @cached_property
     def categorical_reference(self) -> DataFrame:
@@ -81,9 +104,9 @@ class MonitoringRun:
         return num.unionByName(cat)
 
     def schema(self, actual: DataFrame | None = None) -> DataFrame:
-        expected = self.windows.select(*WINDOW_COLUMNS).schema
-        got = (actual if actual is not None else self.windows.select(*WINDOW_COLUMNS)).schema
-        return self.spark.createDataFrame(drift.schema_drift(expected, got),
+        """The declared window columns against those of ``actual`` (default: this run's windows)."""
+        got = actual if actual is not None else self.window_plan.drop(*SPLIT_COLUMNS)
+        return self.spark.createDataFrame(drift.schema_drift(WINDOW_SCHEMA, got.schema),
                                           "column_name string, issue string, status string")
 
     def missingness(self) -> DataFrame:
@@ -113,30 +136,40 @@ class MonitoringRun:
         return drift.operational_metrics(events, ["window_id"]).withColumn(
             "status", worst_status(F.col("error_status"), F.col("latency_status")))
 
+    @cached_property
+    def sections(self) -> dict[str, DataFrame]:
+        """Rows of every section as written.  Windows with a critical schema
+        fault have the schema section only: the others need the declared columns."""
+        schema = self.schema()
+        found = {"schema": schema}
+        if schema.where(F.col("status") == "critical").isEmpty():
+            perf, cal = self.performance_and_calibration
+            found |= {"missingness": self.missingness(), "numeric": self.numeric(), "categorical": self.categorical(),
+                      "prediction": self.prediction(), "performance": perf, "calibration": cal,
+                      "operational": self.operational()}
+        return write_evidence(found, f"{self.run_dir}/sections")
+
+    @cached_property
     def section_status(self) -> DataFrame:
         """Worst status of every section per window."""
         ids = self.windows.select("window_id").distinct()
-        schema_worst = self.schema().agg(F.max(severity_rank("status")).alias("r")).first()["r"]
-        parts = [ids.select("window_id", F.lit("schema").alias("section"),
-                            F.lit(_status_name(schema_worst)).alias("status"))]
-        perf, cal = self.performance_and_calibration
-        for name, df in (("missingness", self.missingness()), ("numeric", self.numeric()),
-                         ("categorical", self.categorical()), ("prediction", self.prediction()),
-                         ("performance", perf), ("calibration", cal), ("operational", self.operational())):
-            worst = df.groupBy("window_id").agg(F.max(severity_rank("status")).alias("_r"))
+        out = None
+        for name, rows in self.sections.items():
+            worst = F.max(severity_rank("status")).alias("_r")
+            if name == "schema":  # one schema holds for all windows
+                found = ids.crossJoin(F.broadcast(rows.agg(worst)))
+            else:
+                found = ids.join(rows.groupBy("window_id").agg(worst), "window_id", "left")
             # A window without labels has no row in the sections that need them.
             absent = "insufficient_evidence" if name in ("performance", "calibration") else "pass"
-            parts.append(ids.join(worst, "window_id", "left").select(
-                "window_id", F.lit(name).alias("section"),
-                F.coalesce(_rank_to_status(F.col("_r")), F.lit(absent)).alias("status")))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+            part = found.select("window_id", F.lit(name).alias("section"),
+                                F.coalesce(_rank_to_status(F.col("_r")), F.lit(absent)).alias("status"))
+            out = part if out is None else out.unionByName(part)
+        return write_evidence({"status": out}, self.run_dir)["status"]
 
+    @cached_property
     def decisions(self) -> DataFrame:
-        s = self.section_status()
-        agg = s.groupBy("window_id").agg(
+        agg = self.section_status.groupBy("window_id").agg(
             F.count_if(F.col("status") == "critical").cast("int").alias("critical_sections"),
             F.count_if(F.col("status") == "warning").cast("int").alias("warning_sections"),
             F.max(F.when(F.col("section") == "schema", F.col("status"))).alias("_schema"),
@@ -145,12 +178,8 @@ class MonitoringRun:
                     .when(F.col("critical_sections") > 0, "review_required")
                     .when(F.col("warning_sections") > 0, "review_recommended")
                     .when(F.col("_perf") == "insufficient_evidence", "insufficient_evidence").otherwise("pass"))
-        return agg.select("window_id", "critical_sections", "warning_sections", decision.alias("decision"))
-
-
-def _status_name(rank: int | None) -> str:
-    names = {v: k for k, v in SEVERITY_RANK.items()}
-    return names.get(rank or 0, "pass")
+        out = agg.select("window_id", "critical_sections", "warning_sections", decision.alias("decision"))
+        return write_evidence({"decisions": out}, self.run_dir)["decisions"]
 
 
 def _rank_to_status(rank):
@@ -211,32 +240,25 @@ def calibration_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monitor_window(spark: SparkSession, data_dir: str, baseline_dir: str | None = None) -> DataFrame:
-    """Decision per window.  Each section's rows and the de-duplicated alerts
-    are written under a fresh run folder; the baseline is written once to
-    ``baseline_dir`` (default: the shared folder) and kept on later runs."""
+    """Decision per window.  Each section's rows, the de-duplicated alerts and
+    the decisions are written under a fresh run folder; the baseline is written
+    once to ``baseline_dir`` (default: the shared folder) and kept on later runs."""
     run = MonitoringRun(spark, data_dir)
-    run_dir = new_run_dir(spark, "monitoring")
-    perf, cal = run.performance_and_calibration
-    sections = {"schema": run.schema(), "missingness": run.missingness(), "numeric": run.numeric(),
-                "categorical": run.categorical(), "prediction": run.prediction(), "performance": perf,
-                "calibration": cal, "operational": run.operational()}
-    write_evidence({f"sections/{k}": v for k, v in sections.items()}, run_dir)
-    status = run.section_status().persist(StorageLevel.MEMORY_AND_DISK)
-    decisions = run.decisions()
-    write_evidence({"alerts": alerts_from_sections(status), "decisions": decisions}, run_dir)
+    write_evidence({"alerts": alerts_from_sections(run.section_status)}, run.run_dir)
     baseline_dir = baseline_dir or f"{shared_root(spark)}/monitoring_baseline"
     if not path_exists(spark, baseline_dir):
         run.baseline().write.mode("errorifexists").parquet(baseline_dir)
-    return spark.read.json(f"{run_dir}/decisions", schema="window_id string, critical_sections int, "
-                                                          "warning_sections int, decision string")
+    return run.decisions
 
 
 def drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return alerts_from_sections(MonitoringRun(spark, data_dir).section_status())
+    return alerts_from_sections(MonitoringRun(spark, data_dir).section_status)
 
 
 def load_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return drift.load_event_log(read_source(spark, data_dir, "prediction_events"))
+    """Write readable and quarantined events to folders of their own."""
+    return stored(drift.load_event_log(read_source(spark, data_dir, "prediction_events")), "events",
+                  apart_by="quarantined")
 
 
 def operational_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,11 +34,18 @@ def new_run_dir(spark: SparkSession, kind: str) -> str:
     return f"{shared_root(spark)}/{kind}/run-{uuid.uuid4().hex[:12]}"
 
 
-def stored(df: DataFrame, kind: str) -> DataFrame:
-    """Write a table to the shared folder and read it back, which cuts its lineage."""
+def stored(df: DataFrame, kind: str, apart_by: str | None = None) -> DataFrame:
+    """Write a table to the shared folder and read it back, which cuts its lineage.
+
+    Rows that differ in ``apart_by`` go to folders of their own.
+    """
     path = new_run_dir(df.sparkSession, kind)
+    back = df.sparkSession.read.schema(df.schema)
+    if apart_by:
+        df.write.partitionBy(apart_by).parquet(path)
+        return back.parquet(path).select(*df.columns)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return back.parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -66,10 +73,14 @@ def write_dataset(df: DataFrame, path: str, partition_by: str | None = "split",
     writer.format(fmt).save(path)
 
 
-def write_evidence(sections: dict[str, DataFrame], run_dir: str) -> None:
-    """Persist each result section as JSON under the run folder."""
+def write_evidence(sections: dict[str, DataFrame], run_dir: str) -> dict[str, DataFrame]:
+    """Persist each result section as JSON under the run folder; returns the sections as written."""
+    written = {}
     for name, df in sections.items():
-        df.write.mode("errorifexists").json(os.path.join(run_dir, name))
+        path = os.path.join(run_dir, name)
+        df.write.mode("errorifexists").json(path)
+        written[name] = df.sparkSession.read.schema(df.schema).json(path)
+    return written
 
 
 def append_events(events: DataFrame, path: str) -> None:
