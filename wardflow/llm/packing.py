@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from wardflow.llm.common import saved
 
-CACHED_CHUNKS = 1_000_000  # tokenised words that a worker remembers, about 150 MB
+CACHED_CHUNKS = 700_000  # tokenised words that a worker remembers, about 165 MB
 PIECES = "doc_id {id}, piece int, start long, length long, ids_crc32 long"
 
 
