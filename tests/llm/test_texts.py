@@ -73,6 +73,18 @@ def test_packing_places_every_token_once(spark):
     assert packing.pack_documents(spark.createDataFrame([], SCHEMA), path).count() == 0
 
 
+def test_remembered_words_give_the_tokenizers_ids():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encode, words = Tokenizer.from_file(path).encode, packing._word_tokens(path)
+    for text in [t or "" for _, t, *_ in corpus()] + [
+            "ÀÉ, àé. Àé ß. µ, . .. ,. don't DON'T, 3.5", "one\x1ctwo \x1f", "no\xa0break\x85next", "e\u0301t\u00e9 İ Ǆ, \ufb01n.",
+            "<|endoftext|> <|ENDOFTEXT|>, x<|endoftext|>y", "漢字 かな, \u0301a"]:
+        ids = np.asarray(encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        assert words.text(text) == ids == words.text(text), text[:50]
+
+
 @pytest.mark.parametrize("capacity", [packing.Capacity(100, 100, 10_000), packing.Capacity(100, 3, 10_000),
                                       packing.Capacity(100, 100, 10_000 - 1500)])
 def test_plan_respects_every_capacity(capacity):

@@ -10,6 +10,7 @@ decided places by their rank within their length, in Spark.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,7 +23,8 @@ from pyspark.sql import functions as F
 
 from wardflow.llm.common import saved
 
-CACHED_CHUNKS = 700_000  # tokenised words that a worker remembers, about 165 MB
+CACHED_CHUNKS = 500_000  # tokenised words that a worker remembers, about 85 MB
+SEPARATORS = re.compile("[\x1c-\x1f]")  # white space to Python, symbols to the tokenizer
 PIECES = "doc_id {id}, piece int, start long, length long, ids_crc32 long"
 
 
@@ -39,25 +41,37 @@ class _WordTokens(dict):
     """Token ids, as little-endian 32-bit words, of chunks without white space.
 
     The tokenizer drops white space and never merges across it, so the ids of a
-    text are those of its chunks in order.
+    text are those of its chunks in order.  It lower-cases and composes
+    characters first, which leaves lower-case Latin chunks as they are: those
+    skip that step.
     """
 
     def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers
 
         self.encode = Tokenizer.from_file(path).encode
+        plain = Tokenizer.from_file(path)
+        plain.normalizer = normalizers.Sequence([])
+        self.encode_plain = plain.encode
 
     def __missing__(self, chunk: str) -> bytes:
-        if chunk[-1] in ",." and chunk[:-1].isalpha() and max(chunk) <= "\xFF":  # Latin letters and marks part
-            ids = self[chunk[:-1]] + self[chunk[-1]]
-        elif chunk.isascii() and chunk != chunk.lower() and "<|" not in chunk:  # and lower-cases
-            ids = self[chunk.lower()]
-        else:
-            ids = np.asarray(self.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
+        encode = self.encode
+        if max(chunk) <= "\xFF" and "<|" not in chunk:
+            if chunk[-1] in ",." and chunk[:-1].isalpha():  # letters and marks part; only the letters are kept
+                return self[chunk[:-1]] + self[chunk[-1]]
+            if chunk != (lower := chunk.lower()):
+                return self[lower]
+            encode = self.encode_plain
+        ids = np.asarray(encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
         if len(self) < CACHED_CHUNKS:
             self[chunk] = ids
         return ids
 
+    def text(self, text: str) -> bytes:
+        if SEPARATORS.search(text):
+            return np.asarray(self.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return b"".join(map(self.__getitem__, text.split()))
+
 
 @lru_cache(maxsize=1)
 def _word_tokens(path: str) -> _WordTokens:
@@ -77,7 +91,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 0, size: in
         for batch in batches:
             rows: list[tuple[int, int, int, int, int]] = []
             for at, text in enumerate(batch.column(1)):
-                ids = b"".join(map(tokens.__getitem__, (text.as_py() or "").split())) + end
+                ids = tokens.text(text.as_py() or "") + end
                 for piece, start in enumerate(range(0, len(ids), 4 * size)):
                     part = ids[start:start + 4 * size]
                     rows.append((at, piece, start // 4, len(part) // 4, zlib.crc32(part)))
