@@ -24,7 +24,7 @@ from wardflow.operators.features import FeatureState
 from wardflow.operators.quality import table_fingerprint
 from wardflow.operators.scoring import Bundle, state_fingerprint
 from wardflow.plans.curated import CuratedBuild
-from wardflow.sources.sinks import checkpointed, new_run_dir, write_dataset
+from wardflow.sources.sinks import checkpointed, new_run_dir, path_exists, write_dataset
 
 ID_COLUMNS = ("admission_id", "patient_id", "admission_datetime")
 FAMILY_ORDER = {"logistic": 0, "random_forest": 1, "boosted_trees": 2}
@@ -88,8 +88,25 @@ def feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide model matrix of every split: identifiers, split, target and features."""
-    return ModellingRun(spark, data_dir).matrix
+    """The wide model matrix of every split: identifiers, split, target and features.
+
+    Also writes features, targets and identifiers as tables of their own, each in a folder per split.
+    """
+    run = ModellingRun(spark, data_dir)
+    write_split_tables(run.matrix, run.feature_names, new_run_dir(spark, "split-tables"))
+    return run.matrix
+
+
+def write_split_tables(matrix: DataFrame, features: list[str], path: str) -> None:
+    """Write ``features``, ``targets`` and ``identifiers`` below ``path``; admission_id joins them."""
+    for name, columns in {"features": ["admission_id", *features], "targets": ["admission_id", "target"],
+                          "identifiers": ID_COLUMNS}.items():
+        write_dataset(matrix.select(*columns, "split"), f"{path}/{name}", partition_by="split")
+
+
+def split_fingerprints(matrix: DataFrame) -> dict[str, str]:
+    return {s: table_fingerprint(matrix.where(F.col("split") == s)).first()["fingerprint"]
+            for s in ("train", "validation", "test")}
 
 
 def write_feature_dataset(run: ModellingRun, path: str | None = None, replace: bool = False) -> str:
@@ -112,7 +129,16 @@ def write_dataset_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_matrix_check(spark: SparkSession, data_dir: str) -> DataFrame:
     run = ModellingRun(spark, data_dir)
     path = write_feature_dataset(run)
-    return feat.matrix_checks(spark.read.parquet(path), run.feature_names)
+    return feat.matrix_checks(spark.read.parquet(path), run.feature_names).unionByName(same_columns_check(spark, path))
+
+
+def same_columns_check(spark: SparkSession, path: str) -> DataFrame:
+    """Whether all splits of a written matrix have the same columns, in the same order and types."""
+    folders = [f"{path}/split={s}" for s in ("train", "validation", "test")]
+    kinds = {tuple(spark.read.parquet(folder).dtypes) for folder in folders if path_exists(spark, folder)}
+    other = max(len(kinds) - 1, 0)
+    return spark.createDataFrame([("splits_with_other_columns", other, other == 0)],
+                                 "check_name string, observed long, passed boolean")
 
 
 def leakage_guard(spark: SparkSession, data_dir: str, predictors: tuple[str, ...] = feat.PREDICTORS) -> DataFrame:
@@ -196,8 +222,7 @@ def train_and_select(spark: SparkSession, data_dir: str, families: tuple[str, ..
     the recommendation rule, evaluate only the selected one on test and save
     the bundle (model, calibrator, threshold, feature list, fingerprints)."""
     run = ModellingRun(spark, data_dir)
-    fingerprints = {s: table_fingerprint(run.matrix.where(F.col("split") == s)).first()["fingerprint"]
-                    for s in ("train", "validation", "test")}
+    fingerprints = split_fingerprints(run.matrix)
     fitted = {f: evaluate_family(run, f, run.fit(f), min_recall) for f in families}
     val = None
     for f, r in fitted.items():
