@@ -24,6 +24,23 @@ def benchmark_rows():
             (6, prose(1, 12)), (None, prose(10, 30))]
 
 
+@pytest.fixture
+def shuffled_joins(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "BROADCAST_WORDS", 0)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_large_benchmarks_shuffle_windows_without_their_documents(spark, benchmark_rows, shuffled_joins, capsys):
+    docs, items = spark.createDataFrame(corpus(), SCHEMA), spark.createDataFrame(benchmark_rows, "item_id long, text string")
+    decontaminate.benchmark_hits(docs, items).explain("formatted")
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert any("doc_id" in columns for columns in moved) and not any("words" in columns for columns in moved)
+    test_contamination_matches_brute_force(spark, benchmark_rows)
+
+
 def test_contamination_matches_brute_force(spark, benchmark_rows):
     grams = defaultdict(set)
     for item, text in benchmark_rows:

@@ -56,14 +56,14 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, n: int = 10) -> DataFr
             for size in sorted(sizes)]
     if len(keys) > 1:
         windows = windows.select("doc_id", "words", "start", F.explode(F.array(*keys)).alias("key"))
-        windows = windows.select("doc_id", "words", "start", "key.size", "key.hash")
+        size, hashed = F.col("key.size"), F.col("key.hash")
     else:
         only = keys[0] if keys else F.struct(F.lit(n).alias("size"), F.lit(0).cast("long").alias("hash"))
-        windows = windows.select("doc_id", "words", "start", only.getField("size").alias("size"),
-                                 only.getField("hash").alias("hash"))
-    return (windows.join(grams, ["size", "hash"])
-            .where(F.slice("words", F.col("start") + 1, F.col("size")) == F.col("gram"))
-            .select("doc_id", "start", "size", "items"))
+        size, hashed = only.getField("size"), only.getField("hash")
+    # A window takes only its own words along, so that a shuffle grows with the text and not with its square.
+    windows = windows.select("doc_id", "start", size.alias("size"), hashed.alias("hash"),
+                             F.slice("words", F.col("start") + 1, size).alias("gram"))
+    return windows.join(grams, ["size", "hash", "gram"]).select("doc_id", "start", "size", "items")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, n: int = 10) -> DataFrame:
