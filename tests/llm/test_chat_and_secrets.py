@@ -48,6 +48,21 @@ def test_repaired_chats_are_legal_and_cheapest(spark, monkeypatch, block):
         assert cost == least_cost(roles)
 
 
+@pytest.mark.parametrize("turn", [lambda i: i % 8, lambda i: None], ids=["repeated numbers", "no numbers"])
+def test_one_large_conversation_is_cut_into_even_blocks(spark, monkeypatch, turn):
+    monkeypatch.setattr(chat, "BLOCK", 16)
+    rows = [(c, turn(i), "user", "same" if i % 2 else f"text {i}") for c in (7, None) for i in range(200)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string").repartition(5)
+    got = chat.format_conversations(turns).collect()
+    assert max(r.position for r in got) == 15
+    assert sorted((r.conv_id or 0, 16 * r.block + r.position) for r in got) == [(c, i) for c in (0, 7) for i in range(200)]
+    for c in (7, None):
+        mine = sorted((r for r in got if r.conv_id == c), key=lambda r: (r.block, r.position))
+        assert [r.turn for r in mine] == sorted(turn(i) or 0 for i in range(200)) or mine[0].turn is None
+        shown = [part.partition("\n")[0] for part in "".join(r.rendered for r in mine).split(chat.OPEN)[1:]]
+        assert shown == ["user", "assistant"] * (len(shown) // 2)
+
+
 def test_secrets_are_found_and_removed(spark):
     hexes = ["%040x" % (0xABCDEF123456789 * (i + 3) ** 9 % 16**40) for i in range(40)]
     rows = list(corpus())

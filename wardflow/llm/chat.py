@@ -7,8 +7,9 @@ put ahead of it, at the least total cost for the conversation.
 
 The cost of a run of turns is a small matrix (state before, state after), and
 matrices of neighbouring runs combine.  A conversation is therefore cut into
-blocks that are solved apart and joined through their border states, so one that
-holds a large share of all turns is spread over many tasks.
+blocks that are solved apart and joined through their border states.  Blocks go
+by position, not by turn number, so a conversation that holds a large share of
+all turns is spread over many tasks even where its numbers repeat or are missing.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.llm.common import saved
@@ -27,7 +28,8 @@ from wardflow.llm.common import saved
 STATES = ("start", "system", "user", "assistant")
 LEGAL = {"start": ("system", "user"), "system": ("user",), "user": ("assistant",), "assistant": ("user",)}
 RELABEL, MERGE, INSERT = 2, 1, 3  # costs; joining turns of different roles costs both
-BLOCK = 1024  # turn numbers in a block
+BLOCK = 1024  # turns in a block
+PREFIX = 64  # characters of a text that order turns of equal number and role
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
 Step = tuple[int, tuple[str, ...], str]  # cost, roles of empty turns put ahead, action
 
@@ -123,20 +125,63 @@ def render(rows: list[tuple], states: list[int], enter: int, last: bool) -> Iter
         yield state, action, part
 
 
+def numbered_turns(turns: DataFrame) -> DataFrame:
+    """(conv_id, block, position, turn, role, text): each turn's place in its conversation, ``BLOCK`` turns a block.
+
+    The turns are stored range-partitioned and counted inside each part; a
+    conversation that goes on in further parts adds the turns of those before.
+    """
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, at = (), -1
+        for batch in batches:
+            places = []
+            for conversation in batch.column(0).to_pylist():
+                at = at + 1 if current == (conversation,) else 0
+                current = (conversation,)
+                places.append(at)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(places, pa.int64())],
+                                             ["conv_id", "_part", "turn", "role", "text", "_at"])
+
+    kind = turns.schema["conv_id"].dataType.simpleString()
+    order = ["conv_id", "_order", "_role", "_prefix", "_hash", "_row"]
+    text = F.coalesce("text", F.lit(""))
+    rows = turns.select(
+        "conv_id", F.col("turn").cast("long").alias("turn"), "role", "text",
+        F.coalesce(F.col("turn").cast("long"), F.lit(1 << 62)).alias("_order"), F.coalesce("role", F.lit("")).alias("_role"),
+        F.substring(text, 1, PREFIX).alias("_prefix"), F.xxhash64(text).alias("_hash"),
+        F.monotonically_increasing_id().alias("_row"))
+    ranged = saved(rows.repartitionByRange(*order).sortWithinPartitions(*order)
+                   .select("conv_id", F.spark_partition_id().alias("_part"), "turn", "role", "text")
+                   .mapInArrow(counted, f"conv_id {kind}, _part int, turn long, role string, text string, _at long"),
+                   "chat-turns")
+    earlier = Window.partitionBy("conv_id").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # At most one conversation goes on from one part to the next, so these rows are no more than the parts.
+    offsets = (ranged.groupBy("conv_id", "_part").agg(F.count("*").alias("n"))
+               .select(F.col("conv_id").alias("_conv"), F.col("_part").alias("_in"), F.sum("n").over(earlier).alias("_before"))
+               .where("_before > 0"))
+    place = F.col("_at") + F.coalesce("_before", F.lit(0))
+    return (ranged.join(F.broadcast(offsets), F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("_part") == F.col("_in")),
+                        "left")
+            .select("conv_id", F.floor(place / BLOCK).alias("block"), (place % BLOCK).alias("position"), "turn", "role",
+                    "text"))
+
+
 def format_conversations(turns: DataFrame) -> DataFrame:
     """Repair and render (conv_id, turn, role, text).
 
     Returns each turn with its repaired role, the action taken and its part of
     the rendered text; the parts of a conversation in order of ``position``
-    within ``block`` give the whole.  Turns go by turn number, then role and
-    text; a NULL number comes last.  An unknown or NULL role can only be
-    relabelled.  Rows with a NULL conv_id form one conversation.
+    within ``block`` give the whole.  Turns go by turn number, then role, then
+    the first ``PREFIX`` characters of the text and its hash; a NULL number
+    comes last.  An unknown or NULL role can only be relabelled.  Rows with a
+    NULL conv_id form one conversation.
     """
-    last_block = F.lit((1 << 62) // BLOCK)
-    keyed = turns.select("conv_id", F.coalesce(F.floor(F.col("turn") / BLOCK), last_block).alias("block"),
-                         F.coalesce(F.col("turn").cast("long"), F.lit(1 << 62)).alias("_order"), "turn", "role", "text")
-    keys = ["conv_id", "block"]
+    from pyspark.sql.pandas.types import to_arrow_type
+
+    ids = to_arrow_type(turns.schema["conv_id"].dataType)
     kind = turns.schema["conv_id"].dataType.simpleString()
+    keys = ["conv_id", "block"]
+    keyed = numbered_turns(turns)
 
     def cost_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (conversation, block), rows in _groups(batches, 2):
@@ -158,28 +203,23 @@ def format_conversations(turns: DataFrame) -> DataFrame:
                 ["conv_id", "block", "enter", "leave", "last"])
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (conversation, block), rows in _groups(batches, 2):
-            enter, leave, last = rows[0][6:9]
+        for (conversation, block), (border, *rows) in _groups(batches, 2):
+            enter, leave, last = border[6:9]
             states = solve([COSTS[_known(row[4])] for row in rows], enter, leave)
             parts = zip(*render([row[4:6] for row in rows], states, enter, last), strict=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([conversation] * len(rows), ids), pa.array([block] * len(rows), pa.int64()),
-                 pa.array(range(len(rows)), pa.int64()), pa.array([row[3] for row in rows], pa.int64()),
+                 pa.array([row[2] for row in rows], pa.int64()), pa.array([row[3] for row in rows], pa.int64()),
                  *map(pa.array, parts)],
                 ["conv_id", "block", "position", "turn", "role", "action", "rendered"])
 
-    from pyspark.sql.pandas.types import to_arrow_type
-
-    ids = to_arrow_type(turns.schema["conv_id"].dataType)
-    order = ["_order", "role", "text"]
-    blocks = (keyed.select(*keys, "_order", "role", "text").repartition(*keys).sortWithinPartitions(*keys, *order)
-              .select(*keys, "_order", "role").mapInArrow(cost_of_blocks, f"conv_id {kind}, block long, costs array<double>"))
+    blocks = (keyed.select(*keys, "position", "role").repartition(*keys).sortWithinPartitions(*keys, "position")
+              .mapInArrow(cost_of_blocks, f"conv_id {kind}, block long, costs array<double>"))
     entries = saved(blocks.repartition("conv_id").sortWithinPartitions("conv_id", "block").mapInArrow(
         borders, f"conv_id {kind}, block long, enter long, leave long, last boolean"), "chat-borders")
-    named = entries.select(F.col("conv_id").alias("_conv"), F.col("block").alias("_block"), "enter", "leave", "last")
-    joined = keyed.join(named, F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("block") == F.col("_block")))
-    return (joined.select(*keys, "_order", F.col("turn").cast("long").alias("turn"), "role", "text", "enter", "leave",
-                          "last")
-            .repartition(*keys).sortWithinPartitions(*keys, *order)
+    # A block's border states come as a row ahead of its turns, so texts are shuffled once and not joined.
+    led = keyed.unionByName(entries.withColumn("position", F.lit(-1).cast("long")), allowMissingColumns=True)
+    return (led.select(*keys, "position", "turn", "role", "text", "enter", "leave", "last")
+            .repartition(*keys).sortWithinPartitions(*keys, "position")
             .mapInArrow(decode, f"conv_id {kind}, block long, position long, turn long, role string, action string, "
                                 "rendered string"))
