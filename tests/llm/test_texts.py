@@ -214,3 +214,13 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     assert [got[i] for i in range(3)] == ["Head & tail\nOne two three four\nFive"] * 3
     assert [got[10 + i] for i in range(4)] == [f"Body {i}" for i in range(4)]
     assert (got[20], got[21], got[22]) == ("", "", "just text")
+
+
+@pytest.mark.parametrize("page", [
+    "<body class='right-sidebar'><article>%s</article></body>", "<html class=nav-open><body><main>%s</main></body></html>",
+    "<body><article class='has-comments'>%s</article></body>", "<body><form id=f><article>%s</article></form></body>",
+    "<body><article><section id='related-work'>%s</section></article></body>",
+    "<body><main><section id='notice-period'>%s</section></main></body>"])
+def test_names_around_and_inside_an_article_do_not_hide_it(page):
+    slots = [html_text.slot_of(token) for token, text, _ in html_text.segments(page % "<p>Body</p>") if text == "Body"]
+    assert slots and not html_text.outside(slots[0])

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 
 import pandas as pd
@@ -71,13 +72,26 @@ def segments(html: str) -> Iterator[tuple[str, str, bool]]:
     yield token, html[end:], block
 
 
+@lru_cache(maxsize=50_000)
 def outside(slot: str) -> bool:
-    """Whether a slot lies in a menu, notice or other part around the main text."""
-    parts = [part.split(".") for part in slot.partition(">")[0].split("/")]
-    inner = False
-    for tag, *names in parts:
-        inner = inner or tag in ("article", "main")
-        if OUTSIDE_NAMES.intersection(names) or tag in OUTSIDE and not (inner and tag == "header"):
+    """Whether a slot lies in a menu, notice or other part around the main text.
+
+    Names of the page, main part and article themselves say nothing, as in
+    ``<body class="right-sidebar">``, nor do names of sections inside an article.
+    A container that holds the main part, or lies in it, counts by its name only
+    if every word says so.  A form may hold the article.
+    """
+    parts = [part.split(".") for part in slot.split("/")]
+    tags = [part[0] for part in parts]
+    article = tags.index("article") if "article" in tags else len(tags)
+    marked = [at for at, tag in enumerate(tags) if tag in ("article", "main")]
+    for at, (tag, *names) in enumerate(parts):
+        if tag in ("html", "body", "main", "article"):
+            continue
+        holds, inner = bool(marked) and at < marked[-1], bool(marked) and at > marked[0]
+        if tag in OUTSIDE and not (holds and tag == "form" or inner and tag == "header"):
+            return True
+        if names and at < article and (OUTSIDE_NAMES.issuperset(names) if marked else OUTSIDE_NAMES.intersection(names)):
             return True
     return False
 
@@ -108,7 +122,7 @@ def content_slots(tokens: list[tuple[str, int, int, int, bool]]) -> list[str]:
     for token in tokens:
         classes.setdefault(token[1], []).append(token)
     template = {slot_of(t[0]) for c in classes.values() if len(c) >= LEAST_TOKENS and c[0][2] >= LEAST_PAGES for t in c}
-    usable = {slot_of(t[0]) for t in tokens if not outside(t[0])}
+    usable = {slot_of(t[0]) for t in tokens if not outside(slot_of(t[0]))}
     varied = {slot_of(t[0]) for t in tokens if t[3] and not t[4]}
     article = {s for s in usable if ARTICLE.search(s)}
     rest = usable - article
