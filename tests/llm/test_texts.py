@@ -224,3 +224,18 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
 def test_names_around_and_inside_an_article_do_not_hide_it(page):
     slots = [html_text.slot_of(token) for token, text, _ in html_text.segments(page % "<p>Body</p>") if text == "Body"]
     assert slots and not html_text.outside(slots[0])
+
+
+def test_markup_of_single_pages_is_not_gathered_by_host(spark):
+    page = ("<body><article class='%s'><p>Body %d</p><div class=box><h2>Join</h2><p>Write to us</p></div></article>"
+            "<div class=menu><p>Home</p></div></body>")
+    slug = lambda i: "post-" + "abcdefghij"[i] * 3
+    pages = [(i, f"http://a.example/{i}", page % (slug(i) if i > 6 else "post", i)) for i in range(10)]
+    texts = html_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    got = {r.page_id: r.text for r in texts.collect()}
+    assert [got[i] for i in range(7)] == [f"Body {i}" for i in range(7)]
+    assert all(got[i].startswith(f"Body {i}") for i in range(7, 10))
+    slots = html_text.constant_slots(spark.createDataFrame(
+        [("a", f"html/div.{i}>p", i, 1, 5, True, False) for i in range(50)],
+        "host string, token string, vector long, pages long, chars long, constant boolean, differs boolean"))
+    assert slots.count() == 0

@@ -3,12 +3,14 @@
 A markup token is a tag with the containers around it.  Tokens that occur equally
 often on the same pages of a host form an equivalence class; classes large and
 frequent enough are the template.  The texts between template tokens are its
-slots, nested as the containers are.  Slots of menus, notices and the like are
-template parts by their names; of the others, the article's are kept, or, where
-no page of the host marks an article, those whose text varies between pages.
+slots, nested as the containers are.  Slots of menus, notices and the like around
+the article are template parts by their names.  Of the others, those are dropped
+whose text stays the same from page to page.
 
 Occurrence vectors are compared by a combined hash that partial aggregation
-builds, so a host that holds a third of all pages needs no task of its own.
+builds, and a page is joined only with the dropped slots that occur on it, so a
+host that holds a third of all pages, each with markup of its own, needs no task
+of its own.
 """
 
 from __future__ import annotations
@@ -40,7 +42,6 @@ OUTSIDE_NAMES = frozenset("ad ads advert adverts advertisement banner cookie coo
                           "navbar navigation breadcrumb breadcrumbs header footer comment comments disqus share social "
                           "related promo sponsor sponsored popup modal newsletter subscribe".split())
 ARTICLE = re.compile(r"(?:^|/)(?:article|main)\b")
-BROADCAST_CHARS = 50_000_000  # of all templates; larger sets are joined by shuffle
 LEAST_TOKENS, LEAST_PAGES = 3, 2  # of an equivalence class that is part of a template
 
 
@@ -111,45 +112,55 @@ def page_tokens(html: str) -> dict[str, tuple[int, int, int]]:
     return found
 
 
-def content_slots(tokens: list[tuple[str, int, int, int, bool]]) -> list[str]:
-    """Slots that may hold main text, from a host's tokens (token, vector, pages, characters, constant).
+def main_text(html: str, dropped: frozenset[str]) -> str:
+    """Text of all slots but the dropped ones and those around the main text.
 
-    A class of tokens belongs to the template when it has ``LEAST_TOKENS`` tokens
-    on ``LEAST_PAGES`` pages.  A template slot whose text is the same on every
-    page is dropped, unless an article holds it or nothing else would be left.
-    """
-    classes: dict[int, list] = {}
-    for token in tokens:
-        classes.setdefault(token[1], []).append(token)
-    template = {slot_of(t[0]) for c in classes.values() if len(c) >= LEAST_TOKENS and c[0][2] >= LEAST_PAGES for t in c}
-    usable = {slot_of(t[0]) for t in tokens if not outside(slot_of(t[0]))}
-    varied = {slot_of(t[0]) for t in tokens if t[3] and not t[4]}
-    article = {s for s in usable if ARTICLE.search(s)}
-    rest = usable - article
-    return sorted(article | ({s for s in rest if s not in template or s in varied} or rest))
-
-
-def main_text(html: str, slots: frozenset[str]) -> str:
-    """Text of the given slots: one line a block, character references decoded, white space as one space.
-
-    On a page with an article, or a main part, only its slots count.
+    One line a block, character references decoded, white space as one space.  On
+    a page with an article, or a main part, only its slots count.
     """
     blocks: list[tuple[list[str], list[str]]] = [([], [])]
     marked = False
     for token, text, block in segments(html):
         slot = slot_of(token)
-        inside = ARTICLE.search(slot) is not None
-        marked = marked or inside
+        inside, usable = ARTICLE.search(slot) is not None, not outside(slot)
+        marked = marked or inside and usable
         if block:
             blocks.append(([], []))
         elif token.endswith(">br"):
             text = " " + text
-        if slot in slots:
+        if usable and slot not in dropped:
             blocks[-1][inside].append(text)
     lines = (" ".join(unescape("".join(block[marked])).split()) for block in blocks)
     return "\n".join(line for line in lines if line)
 
 
+def constant_slots(vectors: DataFrame) -> DataFrame:
+    """(host, slot) of the template slots whose text is the same on every page.
+
+    ``vectors`` has a row for each token of a host.  A class of tokens belongs to
+    the template when it has ``LEAST_TOKENS`` tokens on ``LEAST_PAGES`` pages.
+    Inside an article a slot is dropped only if it is on most pages of the host,
+    with different articles; elsewhere, unless nothing else would be left.
+    """
+    @F.udf("string")
+    def kind(slot):
+        return "outside" if outside(slot) else "article" if ARTICLE.search(slot) else "rest"
+
+    classes = (vectors.where(F.col("pages") >= LEAST_PAGES).groupBy("host", "vector").agg(F.count("*").alias("n"))
+               .where(F.col("n") >= LEAST_TOKENS).withColumn("template", F.lit(True)).drop("n"))
+    slots = (vectors.join(classes, ["host", "vector"], "left")
+             .groupBy("host", F.substring_index("token", ">", 1).alias("slot"))
+             .agg(F.max(F.coalesce("template", F.lit(False))).alias("template"), F.max("pages").alias("pages"),
+                  F.max((F.col("chars") > 0) & ~F.col("constant")).alias("varied"), F.max("differs").alias("differs"))
+             .withColumn("same", F.col("template") & ~F.col("varied")).withColumn("kind", kind("slot")))
+    slots = saved(slots, "slots")
+    hosts = slots.groupBy("host").agg(F.max("pages").alias("all_pages"),
+                                      F.max((F.col("kind") == "rest") & ~F.col("same")).alias("others"))
+    article = (F.col("kind") == "article") & F.col("differs") & (F.col("pages") * 2 > F.col("all_pages"))
+    return (slots.where("same AND kind <> 'outside'").join(hosts, "host")
+            .where(article | (F.col("kind") == "rest") & F.col("others")).select("host", "slot"))
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) for each row of (page_id, url, html).
 
@@ -157,40 +168,43 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     share one template.
     """
     host = F.coalesce(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)", 1), F.lit(""))
-    hosted = pages.select("page_id", "url", F.lower(host).alias("host"), "html")
+    hosted = pages.select("page_id", "url", F.lower(host).alias("host"), "html", F.xxhash64("html").alias("page"))
     kind = pages.schema["page_id"].dataType.simpleString()
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(at, token, *counts) for at, html in enumerate(batch.column(2).to_pylist())
-                    for token, counts in page_tokens(html or "").items()]
-            at, token, times, chars, mark = zip(*rows, strict=True) if rows else [()] * 5
+            rows = []
+            for at, html in enumerate(batch.column(2).to_pylist()):
+                found, article = page_tokens(html or ""), 0
+                for token, (_, _, mark) in found.items():
+                    if ARTICLE.search(slot_of(token)):
+                        article ^= mark
+                rows += [(at, token, *counts, article) for token, counts in found.items()]
+            at, token, times, chars, mark, article = zip(*rows, strict=True) if rows else [()] * 6
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(at, pa.int64())), batch.column(1).take(pa.array(at, pa.int64())),
                  pa.array(token, pa.string()), pa.array(times, pa.int64()), pa.array(chars, pa.int64()),
-                 pa.array([m >> 1 for m in mark], pa.int64())],
-                ["page_id", "host", "token", "times", "chars", "mark"])
+                 pa.array([m >> 1 for m in mark], pa.int64()), pa.array([m >> 1 for m in article], pa.int64())],
+                ["page_id", "host", "token", "times", "chars", "mark", "article"])
 
     counted = hosted.select("page_id", "host", "html").mapInArrow(
-        tokens, f"page_id {kind}, host string, token string, times long, chars long, mark long")
-    vectors = counted.groupBy("host", "token").agg(
+        tokens, f"page_id {kind}, host string, token string, times long, chars long, mark long, article long")
+    vectors = saved(counted.groupBy("host", "token").agg(
         F.bit_xor(F.xxhash64("page_id", "times")).alias("vector"), F.count("*").alias("pages"),
-        F.sum("chars").alias("chars"), (F.min("mark") == F.max("mark")).alias("constant"))
-
-    @F.udf("array<string>")
-    def slots(tokens):
-        return content_slots([tuple(t) for t in tokens])
+        F.sum("chars").alias("chars"), (F.min("mark") == F.max("mark")).alias("constant"),
+        (F.min("article") != F.max("article")).alias("differs")), "tokens")
 
-    # One row a token: bounded by the different markup of a host, not by its pages.
-    templates = saved(vectors.groupBy("host").agg(slots(F.collect_list(
-        F.struct("token", "vector", "pages", "chars", "constant"))).alias("slots")), "templates")
-    size = templates.agg(F.sum(F.length(F.array_join("slots", ",")))).first()[0] or 0
-    if size <= BROADCAST_CHARS:
-        templates = F.broadcast(templates)  # a host with very many pages then stays spread out
+    @F.pandas_udf("array<string>")
+    def slots_of(html: pd.Series) -> pd.Series:
+        return pd.Series([sorted({slot_of(token) for token, _, _ in segments(h or "")}) for h in html], dtype=object)
 
     @F.pandas_udf("string")
-    def text(html: pd.Series, slots: pd.Series) -> pd.Series:
+    def text(html: pd.Series, dropped: pd.Series) -> pd.Series:
         return pd.Series([main_text(h or "", frozenset(s if s is not None else ()))
-                          for h, s in zip(html, slots, strict=True)], dtype=object)
+                          for h, s in zip(html, dropped, strict=True)], dtype=object)
 
-    return hosted.join(templates, "host", "left").select("page_id", "url", text("html", "slots").alias("text"))
+    # Pages of equal html hold the same slots, so its hash serves as their key.
+    present = hosted.select("host", "page", F.explode(slots_of("html")).alias("slot"))
+    dropped = (present.join(constant_slots(vectors), ["host", "slot"]).groupBy("host", "page")
+               .agg(F.collect_set("slot").alias("dropped")))
+    return hosted.join(dropped, ["host", "page"], "left").select("page_id", "url", text("html", "dropped").alias("text"))
