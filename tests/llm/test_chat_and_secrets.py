@@ -86,3 +86,14 @@ def test_secret_scan_without_both_labels(spark):
     docs = docs.selectExpr("*", "'p' AS source")
     assert [(r.doc_id, r.is_secret) for r in secrets.scan_secrets(docs).collect()] == [(1, True)]
     assert secrets.redact_secrets(docs.limit(0)).count() == 0
+
+
+def test_short_passwords_are_found_and_removed(spark):
+    texts = {"password=Tr0ub4dor&3 and more": "Tr0ub4dor&3", 'pwd : "x9!" then x9! again': "x9!",
+             "see db://me:pa55@host/base now": "pa55", '{"password":"q7$k","user":"me"}': "q7$k",
+             r"secret=a\Eb1 end": r"a\Eb1"}
+    docs = spark.createDataFrame([(i, text, "p") for i, text in enumerate(texts)], "doc_id long, text string, source string")
+    found = {(r.doc_id, r.value, r.is_secret) for r in secrets.scan_secrets(docs).collect()}
+    assert found == {(i, value, True) for i, value in enumerate(texts.values())}
+    clean = {r.doc_id: r.text for r in secrets.redact_secrets(docs).collect()}
+    assert clean == {i: text.replace(value, "[secret removed]", 1) for i, (text, value) in enumerate(texts.items())}

@@ -1,4 +1,7 @@
-"""Secret scan: long unbroken strings are candidates, and a random forest removes the false positives.
+"""Secret scan: a random forest removes the false positives among candidate strings.
+
+Candidates are long unbroken strings and, at any length, values assigned to a
+credential name and passwords inside URLs.
 
 The forest reads a candidate's length and make-up, how its characters follow
 each other compared with the corpus, how much of it ordinary words explain, the
@@ -22,7 +25,14 @@ CANDIDATE = rf"(?<!{INSIDE}){INSIDE}{{16,}}"
 SPACE = r"[\x20\x09-\x0D]+"
 #: Published credential formats: cloud access keys, code host, chat and payment tokens.
 KNOWN_FORMAT = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9\-]{10,}|[sr]k_live_[A-Za-z0-9]{16,})$"
-NAMED = r"(?i)(token|secret|passw(or)?d|pwd|credential|api[_\-]?key|access[_\-]?key)\W*$"
+NAME = r"(?:token|secret|passw(?:or)?d|pwd|credential|api[_\-]?key|access[_\-]?key)"
+#: What stands ahead of a value assigned to a credential name, and of a password in a URL.
+ASSIGNED = rf"(?i:{NAME})[\"']?\s{{0,9}}[=:]{{1,2}}\s{{0,9}}[\"']?"
+USER = r"://[^\s/?#@:]*:"
+ASSIGNED_VALUE = rf"{ASSIGNED}([^\s\"']*[^\s\"',;.)\]}}])"
+URL_PASSWORD = rf"{USER}([^\s/?#]+)@"
+SUSPECT = rf"{CANDIDATE}|{ASSIGNED_VALUE}|{URL_PASSWORD}"
+NAMED = rf"(?i){NAME}\W*$|{USER}$"
 DIGEST = r"(?i)(commit|revision|sha-?\d*|md5|checksum|digest|uuid|etag)\W*$"
 SAMPLE_PATH = r"(?i)(test|example|sample|fixture|mock|doc)"
 FEATURES = ["length", "digit_share", "upper_share", "distinct_share", "slashes", "transitions", "dictionary",
@@ -37,14 +47,19 @@ def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     ``before`` holds the two words ahead of the value and what its own word has
     in front of it.  NULL and blank texts have no findings.
     """
-    words = (docs.where(F.col("text").rlike(CANDIDATE))
+    near = lambda step: F.coalesce(F.get("words", F.col("at") + step), F.lit(""))
+    words = (docs.where(F.col("text").rlike(SUSPECT))
              .select("doc_id", F.col(path).cast("string").alias("path"), F.split("text", SPACE).alias("words"))
              .select("doc_id", "path", "words", F.posexplode_outer("words").alias("at", "word"))
-             .where(F.col("word").rlike(CANDIDATE)))
-    near = lambda step: F.coalesce(F.get("words", F.col("at") + step), F.lit(""))
-    found = words.select("doc_id", "path", "word", near(-2).alias("second"), near(-1).alias("first"),
-                         near(1).alias("after"),
-                         F.explode(F.regexp_extract_all("word", F.lit(CANDIDATE), F.lit(0))).alias("value"))
+             .select("doc_id", "path", "word", near(-2).alias("second"), near(-1).alias("first"), near(1).alias("after"))
+             .withColumn("line", F.concat_ws(" ", "second", "first", "word"))
+             .where(F.col("word").rlike(CANDIDATE) | F.col("line").rlike(ASSIGNED_VALUE) | F.col("word").rlike(URL_PASSWORD)))
+    every = lambda column, pattern, group: F.regexp_extract_all(column, F.lit(pattern), F.lit(group))
+    # The name may stand in a word before; values that lie in those words are found there.
+    named = F.filter(F.array_union(every("line", ASSIGNED_VALUE, 1), every("word", URL_PASSWORD, 1)),
+                     lambda value: F.contains("word", value) & ~F.array_contains("long", value))
+    found = (words.withColumn("long", every("word", CANDIDATE, 0))
+             .select("doc_id", "path", "word", "second", "first", "after", F.explode(F.concat("long", named)).alias("value")))
     before = F.concat_ws(" ", "second", "first", F.expr("substring_index(word, value, 1)"))
     return (found.select("doc_id", "value", before.alias("before"), "after", "path")
             .groupBy("doc_id", "value", "before", "after", "path").agg(F.count("*").alias("occurrences")))
@@ -147,9 +162,14 @@ def redact_secrets(docs: DataFrame, labelled: DataFrame | None = None, path: str
     Texts without a candidate pass by unchanged and are not shuffled.
     """
     secret = (scan_secrets(docs, labelled, path).where("is_secret").groupBy(F.col("doc_id").alias("_secret_id"))
-              .agg(F.collect_set("value").alias("_values")))
-    suspect = F.coalesce(F.col("text").rlike(CANDIDATE), F.lit(False))
-    whole = lambda value: F.concat(F.lit(rf"(?<!{INSIDE})\Q"), value, F.lit(rf"\E(?!{INSIDE})"))
+              .agg(F.sort_array(F.collect_set(F.struct(F.length("value").alias("length"), "value")), asc=False)
+                   .getField("value").alias("_values")))  # longest first, as one may hold another
+    suspect = F.coalesce(F.col("text").rlike(SUSPECT), F.lit(False))
+    # A short value may be an ordinary word elsewhere, so it is replaced only where it is assigned or in a URL.
+    ahead = lambda value: F.when(value.rlike(rf"^{CANDIDATE}$"), F.lit(rf"(?<!{INSIDE})")).otherwise(
+        F.lit(rf"(?<={ASSIGNED}|://[^\s/?#@:]{{0,99}}:)"))
+    whole = lambda value: F.concat(ahead(value), F.lit(r"\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")),
+                                   F.lit(rf"\E(?!{INSIDE})"))
     clean = F.aggregate("_values", F.col("text"), lambda text, value: F.regexp_replace(text, whole(value), F.lit(mark)))
     joined = docs.where(suspect).join(secret, F.col("doc_id").eqNullSafe(F.col("_secret_id")), "left")
     joined = joined.withColumn("text", F.when(F.col("_values").isNull(), F.col("text")).otherwise(clean))
