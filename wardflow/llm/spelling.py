@@ -14,6 +14,9 @@ top of its trie.
 
 from __future__ import annotations
 
+import re
+import string
+from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
 
@@ -22,17 +25,38 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.llm.common import ascii_lower, saved
+from wardflow.llm.common import saved
 
-LETTERS = r"[A-Za-zÀ-ÿ]+"
+LETTERS = "[A-Za-zÀ-ÿ]"
+LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 # Factors of the prefix hashes, one for each direction.
 BASES = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 
 
-def words_of(docs: DataFrame) -> DataFrame:
-    """(doc_id, word) for each run of letters in whole texts, with A-Z in lower case; a NULL text has none."""
-    return docs.select("doc_id", F.explode(
-        F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(LETTERS), F.lit(0))).alias("word"))
+def words_of(docs: DataFrame, letters: int = 1) -> DataFrame:
+    """(doc_id, word, n): the runs of at least ``letters`` letters in whole texts, with A-Z in lower case.
+
+    ``n`` counts a word in its document.  A NULL text has no words.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = re.compile(f"{LETTERS}{{{letters},}}")
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                part = batch.slice(at, 500)
+                words, counts, sizes = [], [], []
+                for text in part.column(1):
+                    found: Counter[str] = Counter()
+                    for run, n in Counter(runs.findall(text.as_py() or "")).items():
+                        found[run.lower() if run.isascii() else run.translate(LOWER)] += n
+                    words += found
+                    counts += found.values()
+                    sizes.append(len(found))
+                ids = part.column(0).take(pa.array(np.repeat(np.arange(len(part)), sizes)))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(words, pa.string()), pa.array(counts, pa.int64())],
+                                                 ["doc_id", "word", "n"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(count, f"doc_id {kind}, word string, n long")
 
 
 def _prefixes(words: DataFrame) -> DataFrame:
@@ -63,9 +87,11 @@ def _prefixes(words: DataFrame) -> DataFrame:
 
 
 def _edges(words: DataFrame) -> DataFrame:
-    """The edges of both tries: (parent, child, label, ends), ``ends`` being the word that stops at the child.
+    """The edges of both tries: (parent, first, label, child, ends, follows).
 
     Nodes are the prefixes at which words part or stop; the roots are 0 and 1.
+    ``first`` is the first letter of the label, ``ends`` the word that stops at
+    the child and ``follows`` the letters that can come after it.
     """
     prefixes = saved(_prefixes(words), "prefixes")
     nodes = (prefixes.groupBy("node").agg(F.min("next").alias("least"), F.max("next").alias("most"))
@@ -77,31 +103,46 @@ def _edges(words: DataFrame) -> DataFrame:
     steps = paths.select("word", "text", F.explode(F.arrays_zip(above.alias("above"), "below")).alias("step")).select(
         "word", "text", "step.*")
     label = F.substring("text", F.col("above.position") + 1, F.col("below.position") - F.col("above.position"))
-    return steps.groupBy(F.col("above.node").alias("parent"), F.col("below.node").alias("child")).agg(
+    edges = saved(steps.groupBy(F.col("above.node").alias("parent"), F.col("below.node").alias("child")).agg(
         F.min(label).alias("label"),
         F.min(F.when(F.col("below.position") == F.char_length("text"), F.col("word"))).alias("ends"))
+        .withColumn("first", F.substring("label", 1, 1)), "edges")
+    follows = edges.groupBy(F.col("parent").alias("child")).agg(
+        F.array_join(F.array_sort(F.collect_set("first")), "").alias("follows"))
+    return edges.join(follows, "child", "left")
+
+
+def _rest(length: Column) -> Column:
+    """The next letters of a state's word."""
+    return F.substring("text", F.col("position") + 1, length)
 
 
 def _step_down(states: DataFrame, edges: DataFrame) -> DataFrame:
     """All states one edge further, with at most one edit on the way, and the word that ends there."""
-    size = F.char_length("label")
-    may_edit = (F.col("edits") == 0) & (F.col("position") + size >= F.floor(F.char_length("text") / 2))
-
-    def rest(length: Column) -> Column:
-        return F.substring("text", F.col("position") + 1, length)
+    size, half = F.char_length("label"), F.floor(F.char_length("text") / 2)
 
     def edited(length: Column) -> Column:
         """One edit turns the next ``length`` letters of the word into the label."""
-        fits = (F.char_length(rest(length)) == length) & (F.levenshtein(rest(length), "label", 1) == 1)
+        fits = (F.char_length(_rest(length)) == length) & (F.levenshtein(_rest(length), "label", 1) == 1)
+        may_edit = (F.col("edits") == 0) & (F.col("position") + size >= half)
         return F.when(may_edit & fits, F.struct(length.alias("letters"), F.lit(1).alias("edits")))
 
-    same = F.when(rest(size) == F.col("label"), F.struct(size.alias("letters"), "edits"))
-    moves = F.array_compact(F.array(same, edited(size), edited(size - 1), edited(size + 1)))
-    joined = states.join(edges, (F.col("node") == F.col("parent")) & (
-        may_edit | (rest(F.lit(1)) == F.substring("label", 1, 1))))
-    return joined.select("word", "text", "position", "child", "ends", F.explode(moves).alias("move")).select(
-        "word", "text", (F.col("position") + F.col("move.letters")).alias("position"), F.col("child").alias("node"),
-        "move.edits", "ends")
+    edits = [edited(size), edited(size - 1), edited(size + 1)]
+    same = F.when(_rest(size) == F.col("label"), F.struct(size.alias("letters"), "edits"))
+    # The edge with the word's own next letter, and for an edit of that letter all others.
+    own = states.join(edges, (F.col("node") == F.col("parent")) & (_rest(F.lit(1)) == F.col("first"))).withColumn(
+        "moves", F.array_compact(F.array(same, *edits)))
+    others = states.where((F.col("edits") == 0) & (F.col("position") >= half)).join(
+        edges, (F.col("node") == F.col("parent")) & (_rest(F.lit(1)) != F.col("first"))).withColumn(
+        "moves", F.array_compact(F.array(*edits)))
+    moved = own.unionByName(others).select("word", "text", "position", "child", "ends", "follows",
+                                           F.explode("moves").alias("move"))
+    moved = moved.select("word", "text", (F.col("position") + F.col("move.letters")).alias("position"),
+                         F.col("child").alias("node"), "move.edits", "ends", "follows")
+    # A state after its edit lives on only where the trie has the word's next letter.
+    done = F.col("position") == F.char_length("text")
+    lives = F.when(done, F.col("ends").isNotNull()).otherwise(F.contains("follows", _rest(F.lit(1))))
+    return moved.where((F.col("edits") == 0) | lives).drop("follows")
 
 
 def neighbours(words: DataFrame) -> DataFrame:
@@ -110,8 +151,8 @@ def neighbours(words: DataFrame) -> DataFrame:
     ``words`` holds each word once.  Every pair is returned both ways.
     """
     edges = saved(_edges(words), "trie")
-    starts = F.explode(F.array(F.struct(F.col("word").alias("text"), F.lit(0).cast("long").alias("node")),
-                               F.struct(F.reverse("word").alias("text"), F.lit(1).cast("long").alias("node"))))
+    starts = F.explode(F.array(*[F.struct(text.alias("text"), F.lit(root).cast("long").alias("node"))
+                                 for root, text in enumerate((F.col("word"), F.reverse("word")))]))
     states = words.select("word", starts.alias("start")).select(
         "word", "start.text", F.lit(0).alias("position"), "start.node", F.lit(0).alias("edits"))
     # All words meet in the top two levels.  Their edges are few whatever the size of the
@@ -122,7 +163,7 @@ def neighbours(words: DataFrame) -> DataFrame:
     found = []
     while True:
         level = F.broadcast(tops[len(found)]) if len(found) < len(tops) else edges
-        reached = saved(_step_down(states, level), "trie-level")
+        reached = saved(_step_down(states, level), "states")
         if reached.isEmpty():
             break
         found.append(reached.where(F.col("ends").isNotNull() & (left + F.col("edits") == 1)))
@@ -133,16 +174,16 @@ def neighbours(words: DataFrame) -> DataFrame:
 
 
 def spelling_variants(words: DataFrame, letters: int = 6, least: int = 5, ratio: int = 5) -> DataFrame:
-    """Group the distinct values of ``word`` with their more frequent neighbours.
+    """Group words with their more frequent neighbours; ``words`` has rows (word, n), n being a count.
 
     Returns (word, n, n_near, form, form_n, root) for words of at least
-    ``letters`` code points and ``least`` rows.  ``form`` is the most frequent
+    ``letters`` code points and ``least`` occurrences, the sum of n.  ``form`` is the most frequent
     neighbour, the first in code-point order among equals, if it is at least
     ``ratio`` (over 1) times as frequent as the word, else NULL.  ``root`` is reached by
     following forms to the last.  NULL words and other columns are ignored;
-    repeated rows count.
+    repeated rows add up.
     """
-    counts = saved(words.where(F.char_length("word") >= letters).groupBy("word").agg(F.count("*").alias("n"))
+    counts = saved(words.where(F.char_length("word") >= letters).groupBy("word").agg(F.sum("n").alias("n"))
                    .where(F.col("n") >= least), "vocabulary")
     pairs = neighbours(counts).join(counts.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
     best = pairs.groupBy("word").agg(
