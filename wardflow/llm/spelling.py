@@ -62,28 +62,28 @@ def words_of(docs: DataFrame, letters: int = 1) -> DataFrame:
 def _prefixes(words: DataFrame) -> DataFrame:
     """Each prefix of a word and of its reverse, the empty one left out.
 
-    A node is the hash of its prefix; ``next`` is the letter after it, empty at the end.
+    A node is the hash of its prefix; ``next`` is the code of the letter after it, 0 at the end.
     """
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 words = [w for w in batch.column(0).slice(at, 1000).to_pylist() for _ in BASES]
                 texts = [w[::-1] if i % 2 else w for i, w in enumerate(words)]
-                nodes, follows = [], []
+                nodes, following = [], []
                 for i, text in enumerate(texts):
                     codes = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
                     nodes.append(np.cumsum(codes * np.cumprod(np.full(len(codes), BASES[i % 2]))))
-                    follows += [*text[1:], ""]
+                    following.append(np.append(codes[1:], np.uint64(0)))
                 lengths = [len(text) for text in texts]
                 which = np.repeat(np.arange(len(words)), lengths)
                 positions = np.concatenate([np.arange(1, n + 1, dtype=np.int32) for n in lengths])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(words).take(pa.array(which)), pa.array(texts).take(pa.array(which)),
                      pa.array(which % 2), pa.array(positions), pa.array(np.concatenate(nodes).view(np.int64)),
-                     pa.array(follows)], ["word", "text", "root", "position", "node", "next"])
+                     pa.array(np.concatenate(following).view(np.int64))], ["word", "text", "root", "position", "node", "next"])
 
     return words.select("word").mapInArrow(
-        spell, "word string, text string, root long, position int, node long, next string")
+        spell, "word string, text string, root long, position int, node long, next long")
 
 
 def _edges(words: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ def _edges(words: DataFrame) -> DataFrame:
     """
     prefixes = saved(_prefixes(words), "prefixes")
     nodes = (prefixes.groupBy("node").agg(F.min("next").alias("least"), F.max("next").alias("most"))
-             .where("least <> most OR least = ''").select("node"))
+             .where("least <> most OR least = 0").select("node"))
     paths = prefixes.join(nodes, "node").groupBy("word", "text", "root").agg(
         F.array_sort(F.collect_list(F.struct("position", "node"))).alias("below"))
     top = F.struct(F.lit(0).alias("position"), F.col("root").alias("node"))
@@ -118,7 +118,11 @@ def _rest(length: Column) -> Column:
 
 
 def _step_down(states: DataFrame, edges: DataFrame) -> DataFrame:
-    """All states one edge further, with at most one edit on the way, and the word that ends there."""
+    """All states one edge further, with at most one edit on the way, and the word that ends there.
+
+    An edit drops a letter or raises it to a later one.  The opposite edits lead
+    from the neighbour back to the word, so nothing is lost.
+    """
     size, half = F.char_length("label"), F.floor(F.char_length("text") / 2)
 
     def edited(length: Column) -> Column:
@@ -127,13 +131,15 @@ def _step_down(states: DataFrame, edges: DataFrame) -> DataFrame:
         may_edit = (F.col("edits") == 0) & (F.col("position") + size >= half)
         return F.when(may_edit & fits, F.struct(length.alias("letters"), F.lit(1).alias("edits")))
 
-    edits = [edited(size), edited(size - 1), edited(size + 1)]
+    edits = [F.when(_rest(size) < F.col("label"), edited(size)), edited(size + 1)]
     same = F.when(_rest(size) == F.col("label"), F.struct(size.alias("letters"), "edits"))
     # The edge with the word's own next letter, and for an edit of that letter all others.
     own = states.join(edges, (F.col("node") == F.col("parent")) & (_rest(F.lit(1)) == F.col("first"))).withColumn(
         "moves", F.array_compact(F.array(same, *edits)))
     others = states.where((F.col("edits") == 0) & (F.col("position") >= half)).join(
-        edges, (F.col("node") == F.col("parent")) & (_rest(F.lit(1)) != F.col("first"))).withColumn(
+        edges, (F.col("node") == F.col("parent")) & (_rest(F.lit(1)) != F.col("first"))
+        & ((_rest(F.lit(1)) < F.col("first")) | F.startswith(F.substring("text", F.col("position") + 2, size), "label"))
+    ).withColumn(
         "moves", F.array_compact(F.array(*edits)))
     moved = own.unionByName(others).select("word", "text", "position", "child", "ends", "follows",
                                            F.explode("moves").alias("move"))
@@ -168,9 +174,9 @@ def neighbours(words: DataFrame) -> DataFrame:
             break
         found.append(reached.where(F.col("ends").isNotNull() & (left + F.col("edits") == 1)))
         states = reached.where(left + 1 > F.col("edits")).drop("ends")
-    pairs = reduce(DataFrame.unionByName, found, reached)
-    return pairs.select("word", F.col("ends").alias("near")).where(
-        F.levenshtein("word", "near", 1) == 1).distinct()
+    pairs = reduce(DataFrame.unionByName, found, reached).where(F.levenshtein("word", "ends", 1) == 1).select(
+        "word", F.col("ends").alias("near")).distinct()
+    return pairs.unionByName(pairs.select(F.col("near").alias("word"), F.col("word").alias("near")))
 
 
 def spelling_variants(words: DataFrame, letters: int = 6, least: int = 5, ratio: int = 5) -> DataFrame:
