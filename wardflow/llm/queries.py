@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm import (chat, decontaminate, html_text, packing, quality_rules, secrets, simhash, substrings,
-                            token_counts, warc)
+from wardflow.llm import (byte_repeats, chat, decontaminate, html_text, packing, quality_rules, secrets, simhash,
+                            substrings, token_counts, warc)
 from wardflow.llm.common import table
 from wardflow.sources.sinks import new_run_dir
 
@@ -80,3 +80,9 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the passages of twenty words that also start earlier in the corpus."""
     kept = substrings.remove_repeats(table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without any string of 400 bytes that also starts elsewhere in the corpus."""
+    kept = byte_repeats.remove_repeated_bytes(table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
