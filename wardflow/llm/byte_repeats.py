@@ -122,7 +122,7 @@ def suffix_order(symbols: np.ndarray) -> np.ndarray:
     padded, key = np.append(symbols + 1, np.zeros(width, np.int64)), np.zeros(n, np.int64)
     for i in range(width):
         key = key * base + padded[i:i + n]
-    order = np.argsort(key, kind="stable")
+    order = np.argsort(key)
     rank, rows, key = np.zeros(n + 1, np.int64), np.arange(n), key[order]
     while True:
         # Rows with one key share the number of their first row; those alone are in place.
@@ -134,7 +134,7 @@ def suffix_order(symbols: np.ndarray) -> np.ndarray:
             return order
         suffixes = order[rows]
         key = rank[suffixes] * (n + 1) + rank[np.minimum(suffixes + width, n)]
-        sort = np.argsort(key, kind="stable")
+        sort = np.argsort(key)
         order[rows], key = suffixes[sort], key[sort]
         width *= 2
 
@@ -156,7 +156,9 @@ def matching_statistics(texts: list[bytes], size: int) -> tuple[np.ndarray, np.n
     run_end = np.flatnonzero(before[1:] != before[:-1])
     above, below = order[run_end], order[run_end + 1]
     room = np.minimum(*(ends[np.searchsorted(ends, side)] - side for side in (above, below)))
-    near = room >= size
+    near = np.flatnonzero(room >= size)
+    for at in (size - 1, size // 2, size // 4):  # most pairs differ at one of these
+        near = near[data[above[near] + at] == data[below[near] + at]]
     above, below, room = above[near], below[near], room[near]
     shared, going, step = np.zeros(len(above), np.int64), np.arange(len(above)), 64
     padded = np.append(data, np.zeros(step, np.uint8))
