@@ -189,6 +189,20 @@ def test_archives_round_trip(spark, tmp_path):
         assert page == 1 or got[page].payload == data
 
 
+def test_records_of_ordinary_crawl_archives():
+    def member(head, block):
+        packer = zlib.compressobj(wbits=31)
+        fields = "".join(f"{k}: {v}\r\n" for k, v in {**head, "Content-Length": len(block)}.items())
+        return packer.compress(f"WARC/1.0\r\n{fields}\r\n".encode() + block + b"\r\n\r\n") + packer.flush()
+
+    http = {"Content-Type": "application/http; msgtype=response"}
+    archive = member({"WARC-Type": "warcinfo", "Content-Type": "application/warc-fields"}, b"software: x\r\n")
+    archive += member({"WARC-Type": "response", "WARC-Target-URI": "http://a", **http}, b"HTTP/1.1 200 OK\r\n\r\npage")
+    archive += member({"WARC-Type": "revisit", **http}, b"HTTP/1.1 304 Not Modified\r\n\r\n")
+    assert [(r["record_type"], r["target_uri"], r["payload_bytes"], r["payload"]) for r in warc.read_records(archive)] == [
+        ("warcinfo", None, 13, b"software: x\r\n"), ("response", "http://a", 4, b"page"), ("revisit", None, None, None)]
+
+
 def test_damaged_archives_are_refused():
     archive = warc.gzip_record("1", "u", b"payload") + warc.gzip_record("2", "u", b"other")
     assert [r["record_id"] for r in warc.read_records(archive)] == ["1", "2"]
@@ -216,6 +230,27 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     assert (got[20], got[21], got[22]) == ("", "", "just text")
 
 
+def test_a_repeated_page_keeps_its_text(spark):
+    page = "<html><body><div class='top-nav'>Home</div><div class='post'><p>Body %s</p></div></body></html>"
+    pages = [(i, f"http://a.example/{i}", page % ("twin" if i < 2 else i)) for i in range(6)]
+    pages += [pages[0], (9, "http://b.example/1", page % "alone"), (10, "http://b.example/2", page % "alone")]
+    got = html_text.extract_main_text(spark.createDataFrame(
+        [(*p, "other") for p in pages], "page_id long, url string, html string, page string")).collect()
+    assert sorted((r.page_id, r.text) for r in got) == sorted(
+        (i, "Body " + html.split("Body ")[1].split("<")[0]) for i, _, html in pages)
+
+
+@pytest.mark.parametrize(("part", "kept"), [
+    ('<section class="comments">First!</section>', False), ('<div class="advert">Buy</div>', False),
+    ('<div id="comments" class="comments-area">First!</div>', False), ('<div class="cookie-banner-wrap">OK</div>', False),
+    ('<div class="related-work">Others</div>', True), ('<section id="notice-period">Leave</section>', True),
+    ('<div class="header">Title</div>', True)])
+def test_comments_and_adverts_inside_the_main_part(part, kept):
+    for around in ("article", "main"):
+        text = html_text.main_text(f"<body><{around}><p>Text</p>{part}</{around}></body>", frozenset())
+        assert text.split("\n")[0] == "Text" and ("\n" in text) == kept
+
+
 @pytest.mark.parametrize("page", [
     "<body class='right-sidebar'><article>%s</article></body>", "<html class=nav-open><body><main>%s</main></body></html>",
     "<body><article class='has-comments'>%s</article></body>", "<body><form id=f><article>%s</article></form></body>",

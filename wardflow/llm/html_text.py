@@ -41,6 +41,9 @@ OUTSIDE = frozenset("head title nav header footer aside form menu dialog select
 OUTSIDE_NAMES = frozenset("ad ads advert adverts advertisement banner cookie cookies consent notice sidebar menu nav "
                           "navbar navigation breadcrumb breadcrumbs header footer comment comments disqus share social "
                           "related promo sponsor sponsored popup modal newsletter subscribe".split())
+#: Words that say nothing about a container beside those above, as in ``comments-area``.
+NEUTRAL_NAMES = frozenset("area bar bottom box block container content global group inner item left links list main "
+                          "outer page primary right secondary section site top widget wrap wrapper".split())
 ARTICLE = re.compile(r"(?:^|/)(?:article|main)\b")
 LEAST_TOKENS, LEAST_PAGES = 3, 2  # of an equivalence class that is part of a template
 
@@ -78,21 +81,20 @@ def outside(slot: str) -> bool:
     """Whether a slot lies in a menu, notice or other part around the main text.
 
     Names of the page, main part and article themselves say nothing, as in
-    ``<body class="right-sidebar">``, nor do names of sections inside an article.
-    A container that holds the main part, or lies in it, counts by its name only
-    if every word says so.  A form may hold the article.
+    ``<body class="right-sidebar">``.  Other containers count by their names only if
+    every word that says something does so: ``cookie-banner-wrap`` is a notice and
+    ``related-work`` is not.  A form may hold the article, and an article may have a header.
     """
     parts = [part.split(".") for part in slot.split("/")]
-    tags = [part[0] for part in parts]
-    article = tags.index("article") if "article" in tags else len(tags)
-    marked = [at for at, tag in enumerate(tags) if tag in ("article", "main")]
+    marked = [at for at, (tag, *_) in enumerate(parts) if tag in ("article", "main")]
     for at, (tag, *names) in enumerate(parts):
         if tag in ("html", "body", "main", "article"):
             continue
         holds, inner = bool(marked) and at < marked[-1], bool(marked) and at > marked[0]
         if tag in OUTSIDE and not (holds and tag == "form" or inner and tag == "header"):
             return True
-        if names and at < article and (OUTSIDE_NAMES.issuperset(names) if marked else OUTSIDE_NAMES.intersection(names)):
+        telling = set(names) - NEUTRAL_NAMES - ({"header"} if inner else set())
+        if telling and telling <= OUTSIDE_NAMES:
             return True
     return False
 
@@ -165,11 +167,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) for each row of (page_id, url, html).
 
     A NULL or empty html gives an empty text.  Pages without a host in their url
-    share one template.
+    share one template.  Pages of equal html count once when templates are deduced, so a
+    page keeps its text when it is repeated.
     """
     host = F.coalesce(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)", 1), F.lit(""))
     hosted = pages.select("page_id", "url", F.lower(host).alias("host"), "html", F.xxhash64("html").alias("page"))
-    kind = pages.schema["page_id"].dataType.simpleString()
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -185,12 +187,12 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                 [batch.column(0).take(pa.array(at, pa.int64())), batch.column(1).take(pa.array(at, pa.int64())),
                  pa.array(token, pa.string()), pa.array(times, pa.int64()), pa.array(chars, pa.int64()),
                  pa.array([m >> 1 for m in mark], pa.int64()), pa.array([m >> 1 for m in article], pa.int64())],
-                ["page_id", "host", "token", "times", "chars", "mark", "article"])
+                ["page", "host", "token", "times", "chars", "mark", "article"])
 
-    counted = hosted.select("page_id", "host", "html").mapInArrow(
-        tokens, f"page_id {kind}, host string, token string, times long, chars long, mark long, article long")
-    vectors = saved(counted.groupBy("host", "token").agg(
-        F.bit_xor(F.xxhash64("page_id", "times")).alias("vector"), F.count("*").alias("pages"),
+    counted = hosted.select("page", "host", "html").mapInArrow(
+        tokens, "page long, host string, token string, times long, chars long, mark long, article long")
+    vectors = saved(counted.withColumn("place", F.xxhash64("page", "times")).groupBy("host", "token").agg(
+        F.expr("bit_xor(DISTINCT place)").alias("vector"), F.count_distinct("place").alias("pages"),
         F.sum("chars").alias("chars"), (F.min("mark") == F.max("mark")).alias("constant"),
         (F.min("article") != F.max("article")).alias("differs")), "tokens")
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LEAST_REVISIT = 1000  # bytes of payload from which an equal payload is stored once
-RECORDS_PER_FILE = 4096
+RECORDS_PER_FILE = 1024  # a reader holds one archive at a time
 CHUNK = 16_384
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = "record_id string, record_type string, target_uri string, refers_to string, payload_bytes long, " \
@@ -54,7 +54,9 @@ def read_records(archive: bytes) -> Iterator[dict]:
     """Records of an archive in order, one member decompressed at a time.
 
     A cut member, a record whose length differs from its Content-Length and a
-    payload that differs from its digest raise ValueError.
+    payload that differs from its SHA-1 digest raise ValueError.  Records of other types,
+    such as ``warcinfo``, are returned with their whole block as payload.  Where a record
+    states no digest, that of its payload is returned.
     """
     data, at = memoryview(archive), 0
     while True:
@@ -74,16 +76,26 @@ def read_records(archive: bytes) -> Iterator[dict]:
         block = bytes(record[split:split + int(head["content-length"])])
         if split < 4 or len(record) != split + int(head["content-length"]) + 4 or record[-4:] != b"\r\n\r\n":
             raise ValueError(f"record at byte {start} does not have the length it states")
-        http, _, payload = block.partition(b"\r\n\r\n")
-        digest = base64.b32decode(head["warc-payload-digest"].removeprefix("sha1:"))
-        revisit = head["warc-type"] == "revisit"
-        if not revisit and hashlib.sha1(payload).digest() != digest:
-            raise ValueError(f"payload of the record at byte {start} differs from its digest")
+        kind, http, payload = head["warc-type"], {}, block
+        if "application/http" in head.get("content-type", ""):
+            top, _, payload = block.partition(b"\r\n\r\n")
+            http = _fields(top)
+        revisit, digest = kind == "revisit", hashlib.sha1(payload).digest()
+        stated = head.get("warc-payload-digest", "")
+        if stated.startswith("sha1:"):
+            stated = base64.b32decode(stated.removeprefix("sha1:"))
+            if not revisit and stated != digest:
+                raise ValueError(f"payload of the record at byte {start} differs from its digest")
+            digest = stated
+        elif revisit:
+            digest = None
+        size = len(payload)
+        if revisit:
+            size = int(http["content-length"]) if "content-length" in http else None
         name = lambda field: head[field].strip("<>").removeprefix("urn:page:") if field in head else None
-        yield {"record_id": name("warc-record-id"), "record_type": head["warc-type"],
-               "target_uri": head["warc-target-uri"], "refers_to": name("warc-refers-to"),
-               "payload_bytes": int(_fields(http)["content-length"]), "payload_digest": digest.hex(),
-               "payload": None if revisit else payload}
+        yield {"record_id": name("warc-record-id"), "record_type": kind, "target_uri": head.get("warc-target-uri"),
+               "refers_to": name("warc-refers-to"), "payload_bytes": size,
+               "payload_digest": digest and digest.hex(), "payload": None if revisit else payload}
 
 
 def write_archives(pages: DataFrame, path: str, records: int = RECORDS_PER_FILE) -> None:
@@ -98,7 +110,10 @@ def write_archives(pages: DataFrame, path: str, records: int = RECORDS_PER_FILE)
     last = (rows.where("digest IS NOT NULL").groupBy("digest")
             .agg(F.max("page_id").alias("last"), F.count("*").alias("copies")).where("copies > 1").drop("copies"))
     refers = F.when(F.col("last") != F.col("page_id"), F.col("last")).cast("string").alias("refers_to")
-    rows = rows.join(last, "digest", "left").select(F.col("page_id").cast("string").alias("page"), "url", "html", refers)
+    # Short pages have no digest and stay where they are.
+    rows = (rows.where("digest IS NOT NULL").join(last, "digest", "left")
+            .unionByName(rows.where("digest IS NULL"), allowMissingColumns=True)
+            .select(F.col("page_id").cast("string").alias("page"), "url", "html", refers))
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
