@@ -17,23 +17,37 @@ from pyspark.sql import functions as F
 from wardflow.functions.columns import temporal_columns
 from wardflow.operators import curate, quality, splits
 from wardflow.sources.sinks import new_run_dir, stored
-from wardflow.sources.tables import CLINICAL_TABLES, first_per_key, read_source
+from wardflow.sources.tables import CLINICAL_TABLES, SOURCE_SCHEMAS, first_per_key, read_source
 
 DATASET_VERSION = "v1"
 BUILD_ID = "build-0001"
 
 
 class CuratedBuild:
-    """Lazily built layers of one curated build."""
+    """Lazily built layers of one curated build.
+
+    ``rows`` restricts source tables by SQL conditions, ``admission_ids`` the build to
+    certain admissions.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, dataset_version: str = DATASET_VERSION,
-                 build_id: str = BUILD_ID, issues: DataFrame | None = None):
+                 build_id: str = BUILD_ID, issues: DataFrame | None = None, rows: dict[str, str] | None = None,
+                 admission_ids: DataFrame | None = None):
         self.spark, self.data_dir = spark, data_dir
         self.dataset_version, self.build_id = dataset_version, build_id
-        self._issues = issues
+        self._issues, self.rows, self.admission_ids = issues, rows or {}, admission_ids
 
     def source(self, name: str, with_position: bool = False) -> DataFrame:
-        return read_source(self.spark, self.data_dir, name, with_position)
+        table = read_source(self.spark, self.data_dir, name, with_position)
+        if name in self.rows:
+            table = table.where(self.rows[name])
+        if self.admission_ids is not None and "admission_id" in SOURCE_SCHEMAS[name].names and name in CLINICAL_TABLES:
+            table = table.join(self.admission_ids, "admission_id", "left_semi")
+        return table
+
+    def restricted_to(self, admission_ids: DataFrame) -> CuratedBuild:
+        return CuratedBuild(self.spark, self.data_dir, self.dataset_version, self.build_id, self._issues, self.rows,
+                            admission_ids)
 
     @cached_property
     def issues(self) -> DataFrame:

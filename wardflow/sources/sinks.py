@@ -7,6 +7,7 @@ takes a fresh folder, so publishing never overwrites an earlier run.
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 
@@ -97,3 +98,30 @@ def checkpointed(df: DataFrame) -> DataFrame:
 def lit_timestamp(value: str):
     """A UTC instant literal from ISO text."""
     return F.to_timestamp(F.lit(value))
+
+
+def publish_version(spark: SparkSession, root: str, description: dict) -> None:
+    """Make ``description`` the current version of what is published under ``root``.
+
+    Each version is a small file of its own with the next number.  It counts once it is
+    complete, so readers see the old version or the new one, and of two writers
+    at once the second fails.
+    """
+    number = max(_version_numbers(spark, root), default=0) + 1
+    row = spark.createDataFrame([(json.dumps(description),)], "description string")
+    row.coalesce(1).write.mode("errorifexists").text(f"{root}/versions/{number:08d}")
+
+
+def current_version(spark: SparkSession, root: str) -> dict | None:
+    """The description last published under ``root``, or None."""
+    complete = [n for n in _version_numbers(spark, root) if path_exists(spark, f"{root}/versions/{n:08d}/_SUCCESS")]
+    return json.loads(spark.read.text(f"{root}/versions/{max(complete):08d}").first()[0]) if complete else None
+
+
+def _version_numbers(spark: SparkSession, root: str) -> list[int]:
+    folder = f"{root}/versions"
+    if not path_exists(spark, folder):
+        return []
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    found = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(jpath)
+    return [int(status.getPath().getName()) for status in found]

@@ -15,6 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wardflow.sources.csv_tables import read_csv_table
+from wardflow.sources.sinks import path_exists, stored
+
 S, I, L, D, B = T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType(), T.BooleanType()
 NTZ, TS, DATE = T.TimestampNTZType(), T.TimestampType(), T.DateType()
 
@@ -95,8 +98,11 @@ def read_source(spark: SparkSession, data_dir: str, name: str, with_position: bo
 
     With ``with_position`` the frame also carries ``_source_file`` (base file
     name) and ``_source_row`` (0-based row index in that file), which define
-    source order.
+    source order.  A table delivered only as ``<name>.csv`` is read from there.
     """
+    csv = f"{data_dir.rstrip('/')}/{name}.csv"
+    if not path_exists(spark, table_path(data_dir, name)) and path_exists(spark, csv):
+        return read_csv_table(spark, csv, SOURCE_SCHEMAS[name], with_position)
     df = spark.read.schema(SOURCE_SCHEMAS[name]).parquet(table_path(data_dir, name))
     if with_position:
         df = df.select(
@@ -138,3 +144,8 @@ def require_columns(df: DataFrame, required: list[str] | tuple[str, ...], what:
     missing = [c for c in required if c not in df.columns]
     if missing:
         raise ValueError(f"{what} is missing declared columns: {', '.join(missing)}")
+
+
+def load_source_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Load all clinical tables of a delivery, Parquet or CSV, and write them to a fresh run folder."""
+    return {name: stored(read_source(spark, data_dir, name), f"loaded/{name}") for name in CLINICAL_TABLES}
