@@ -8,8 +8,9 @@ and caches the assembled matrix, so several models reuse one matrix.
 
 from __future__ import annotations
 
+import hashlib
 import json
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel, RandomForestClassificationModel
@@ -24,7 +25,8 @@ from wardflow.operators.features import FeatureState
 from wardflow.operators.quality import table_fingerprint
 from wardflow.operators.scoring import Bundle, state_fingerprint
 from wardflow.plans.curated import CuratedBuild
-from wardflow.sources.sinks import checkpointed, new_run_dir, path_exists, write_dataset
+from wardflow.sources.sinks import (checkpointed, current_version, new_run_dir, path_exists, publish_version,
+                                    shared_root, write_dataset, write_evidence)
 
 ID_COLUMNS = ("admission_id", "patient_id", "admission_datetime")
 FAMILY_ORDER = {"logistic": 0, "random_forest": 1, "boosted_trees": 2}
@@ -109,6 +111,13 @@ def split_fingerprints(matrix: DataFrame) -> dict[str, str]:
             for s in ("train", "validation", "test")}
 
 
+def check_splits(matrix: DataFrame, expected: dict[str, str]) -> None:
+    """Refuse a matrix whose splits are not those that were fingerprinted."""
+    changed = sorted(s for s, mark in split_fingerprints(matrix).items() if mark != expected.get(s))
+    if changed:
+        raise ValueError(f"splits differ from their fingerprints: {', '.join(changed)}")
+
+
 def write_feature_dataset(run: ModellingRun, path: str | None = None, replace: bool = False) -> str:
     path = path or new_run_dir(run.spark, "features")
     write_dataset(run.matrix, path, partition_by="split", replace=replace)
@@ -181,11 +190,11 @@ def calibrate_scores(spark: SparkSession, data_dir: str, family: str = "logistic
     return table
 
 
-def permutation_importance(spark: SparkSession, data_dir: str, family: str = "logistic",
-                           repeats: int = 20) -> DataFrame:
-    run = ModellingRun(spark, data_dir)
-    model = run.fit(family)
-    return models.permutation_importance(model, run.matrix.where(F.col("split") == "validation"),
+def permutation_importance(spark: SparkSession, data_dir: str, repeats: int = 20) -> DataFrame:
+    """Importance of each feature to the selected model."""
+    bundle, run = current_bundle(spark, data_dir), ModellingRun(spark, data_dir)
+    bundle.check(run.feature_names, state_fingerprint(run.state))
+    return models.permutation_importance(bundle.model, run.matrix.where(F.col("split") == "validation"),
                                          run.feature_names, "admission_id", repeats=repeats)
 
 
@@ -219,10 +228,16 @@ def split_metrics(scored: DataFrame, keys: list[str], threshold_col: str) -> Dat
 def train_and_select(spark: SparkSession, data_dir: str, families: tuple[str, ...] = models.FAMILIES,
                      min_recall: float = 0.8, ap_margin: float = 0.02) -> DataFrame:
     """Fit, calibrate and threshold each family on validation, select one by
-    the recommendation rule, evaluate only the selected one on test and save
-    the bundle (model, calibrator, threshold, feature list, fingerprints)."""
+    the recommendation rule, evaluate only the selected one on test and publish
+    the bundle (model, calibrator, threshold, feature list, fingerprints), which
+    all scoring of this data folder then uses.
+
+    The model matrix is written first, and training starts only if the written
+    splits have the fingerprints of the computed ones.  The metrics of each split are
+    written as evidence."""
     run = ModellingRun(spark, data_dir)
     fingerprints = split_fingerprints(run.matrix)
+    check_splits(spark.read.parquet(write_feature_dataset(run)).select(*run.matrix.columns), fingerprints)
     fitted = {f: evaluate_family(run, f, run.fit(f), min_recall) for f in families}
     val = None
     for f, r in fitted.items():
@@ -249,9 +264,12 @@ def train_and_select(spark: SparkSession, data_dir: str, families: tuple[str, ..
         t = split_metrics(test, ["family"], "threshold").first()
         rows.append((selected, "test", t["roc_auc"], t["average_precision"], t["brier"], t["recall"],
                      r["threshold"], True))
-        save_bundle(spark, run, selected, r, fingerprints)
-    return spark.createDataFrame(rows, "family string, split string, roc_auc double, average_precision double, "
-                                       "brier double, recall double, threshold double, selected boolean")
+        publish_version(spark, bundle_root(spark, data_dir), {
+            "bundle": save_bundle(spark, run, selected, r, fingerprints)})
+    report = spark.createDataFrame(rows, "family string, split string, roc_auc double, average_precision double, "
+                                         "brier double, recall double, threshold double, selected boolean")
+    write_evidence({s: report.where(F.col("split") == s) for s in ("validation", "test")}, new_run_dir(spark, "training"))
+    return report
 
 
 MODEL_CLASSES = {"logistic": LogisticRegressionModel, "random_forest": RandomForestClassificationModel,
@@ -259,6 +277,26 @@ MODEL_CLASSES = {"logistic": LogisticRegressionModel, "random_forest": RandomFor
 CALIBRATOR_CLASSES = {"sigmoid": LogisticRegressionModel, "isotonic": IsotonicRegressionModel}
 
 
+def bundle_root(spark: SparkSession, data_dir: str) -> str:
+    """Where the bundles trained on a data folder are published."""
+    return f"{shared_root(spark)}/bundles/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+def current_bundle(spark: SparkSession, data_dir: str) -> Bundle:
+    """The bundle that training last published for a data folder.
+
+    Training runs only where none was ever published; if it selects no model, this fails.
+    """
+    root = bundle_root(spark, data_dir)
+    if current_version(spark, root) is None:
+        train_and_select(spark, data_dir)
+    version = current_version(spark, root)
+    if version is None:
+        raise RuntimeError(f"training on {data_dir} selected no model")
+    return load_bundle(spark, version["bundle"])
+
+
+@lru_cache(maxsize=8)
 def load_bundle(spark: SparkSession, path: str) -> Bundle:
     """Read a saved bundle; one whose features or preprocessing differ from what was saved is refused."""
     meta = json.loads(spark.read.text(path + "/meta").first()[0])
