@@ -97,3 +97,11 @@ def test_short_passwords_are_found_and_removed(spark):
     assert found == {(i, value, True) for i, value in enumerate(texts.values())}
     clean = {r.doc_id: r.text for r in secrets.redact_secrets(docs).collect()}
     assert clean == {i: text.replace(value, "[secret removed]", 1) for i, (text, value) in enumerate(texts.items())}
+
+
+def test_short_numbers_after_a_credential_word_are_no_secrets(spark):
+    # Made-up credentials: passwords that only this test uses.
+    rows = [(i, f"password=Zx{i}kq7Lm{i * 37} and more", "src") for i in range(40)]
+    rows += [(100 + i, f"Our secret: {i} eggs in the cake", "src") for i in range(40)]
+    got = secrets.scan_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id for r in got if r.is_secret} == set(range(40))

@@ -50,7 +50,7 @@ def test_contamination_matches_brute_force(spark, benchmark_rows):
             grams[tuple(words[i:i + n])].add(item)
     rows = corpus()
     docs, items = spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(benchmark_rows, "item_id long, text string")
-    want = []
+    want, clean = [], Counter()
     for row in rows:
         words, hit, found = WORD.findall(low(row[1])), set(), set()
         for size in {len(g) for g in grams}:
@@ -59,10 +59,11 @@ def test_contamination_matches_brute_force(spark, benchmark_rows):
                     hit |= set(range(i, i + size))
                     found |= grams[tuple(words[i:i + size])]
         want.append((row[0], len(words), len(hit), tuple(sorted(found))))
+        # Only whole windows of ten words remove a document.
+        clean[row[0]] += not any(tuple(words[i:i + 10]) in grams for i in range(len(words) - 9))
     got = decontaminate.contamination(docs, items).collect()
     assert Counter((r.doc_id, r.n_words, r.n_hit, tuple(r["items"])) for r in got) == Counter(want)
-    clean = Counter(w[0] for w in want if not w[2])
-    assert Counter(r.doc_id for r in decontaminate.drop_contaminated(docs, items).collect()) == clean
+    assert Counter(r.doc_id for r in decontaminate.drop_contaminated(docs, items).collect()) == +clean
     left = {r.doc_id: r.text for r in decontaminate.cut_contaminated_spans(docs, items).collect()}
     assert left[15] == " ".join(WORD.findall(f"{prose(30, 70)} {prose(31, 30)}"))
     assert decontaminate.drop_contaminated(docs, items.limit(0)).count() == len(rows)
@@ -189,6 +190,13 @@ def test_archives_round_trip(spark, tmp_path):
         assert page == 1 or got[page].payload == data
 
 
+def test_short_benchmark_items_remove_no_documents(spark):
+    passage = prose(60, 10)
+    docs = spark.createDataFrame([(1, f"the {prose(61, 30)}"), (2, f"{prose(62, 9)} {passage} end")], "doc_id long, text string")
+    items = spark.createDataFrame([("a", "the"), ("b", "end"), ("c", passage)], "item_id string, text string")
+    assert [r.doc_id for r in decontaminate.drop_contaminated(docs, items).collect()] == [1]
+
+
 def test_records_of_ordinary_crawl_archives():
     def member(head, block):
         packer = zlib.compressobj(wbits=31)

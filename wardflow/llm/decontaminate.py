@@ -87,8 +87,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame, n: int = 10) -> DataFra
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, n: int = 10) -> DataFrame:
-    """The documents in which no test n-gram occurs, with all their columns."""
-    hits = benchmark_hits(docs, benchmark, n).select(F.col("doc_id").alias("_hit_id")).distinct()
+    """The documents in which no test n-gram of n words occurs, with all their columns.
+
+    Items of fewer words remove nothing: a word or two are no sign of a leak.
+    ``contamination`` reports them.
+    """
+    hits = benchmark_hits(docs, benchmark, n).where(F.col("size") == n).select(F.col("doc_id").alias("_hit_id")).distinct()
     return docs.join(hits, F.col("doc_id").eqNullSafe(F.col("_hit_id")), "left_anti")
 
 

@@ -38,7 +38,8 @@ SAMPLE_PATH = r"(?i)(test|example|sample|fixture|mock|doc)"
 FEATURES = ["length", "digit_share", "upper_share", "distinct_share", "slashes", "transitions", "dictionary",
             "named", "digest", "assigned", "sample_path", "known_format"]
 CONTEXT = ["named", "digest", "assigned"]
-LABELLED_ROWS = 50_000  # labelled findings that a forest is trained on at most, about
+LABELLED_ROWS = 50_000  # labelled findings that a forest is trained on at most, about, half of them of each label
+LEAST_NUMBER = 6  # digits; shorter plain numbers after a credential name are ordinary numbers
 
 
 def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
@@ -111,15 +112,24 @@ def finding_features(found: DataFrame, characters: DataFrame) -> DataFrame:
         flag(F.col("value").rlike(KNOWN_FORMAT)).alias("known_format"))
 
 
+def _short_number() -> Column:
+    return (F.col("digit_share") == 1) & (F.col("length") < LEAST_NUMBER)
+
+
+def _plainly_secret() -> Column:
+    return (F.col("known_format") == 1) | ((F.col("named") == 1) & (F.col("digit_share") > 0) & ~_short_number())
+
+
 def self_labelled(features: DataFrame) -> DataFrame:
     """Findings that say themselves what they are, with a ``label`` of 1 (secret) or 0.
 
-    Secrets have a published format, or are named as one and hold a digit.
-    Others are named as a digest, or are letters only and not named.  The rest
-    stays out.  Use this where no reviewed findings exist.
+    Secrets have a published format, or are named as one and hold a digit.  Others
+    are numbers of less than ``LEAST_NUMBER`` digits, or named as a digest, or letters only
+    and not named.  The rest stays out.  Use this where no reviewed findings exist.
     """
-    secret = (F.col("known_format") == 1) | ((F.col("named") == 1) & (F.col("digit_share") > 0))
-    other = (F.col("digest") == 1) | ((F.col("digit_share") == 0) & (F.col("named") == 0))
+    secret = _plainly_secret()
+    other = ((F.col("digest") == 1) | _short_number()
+             | ((F.col("digit_share") == 0) & (F.col("named") == 0)))
     return features.withColumn("label", F.when(secret, 1.0).when(other, 0.0)).where("label IS NOT NULL")
 
 
@@ -139,12 +149,13 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None, path: str =
         "label IS NOT NULL")
     counts = {r["label"]: r["count"] for r in train.groupBy("label").count().collect()}
     if len(counts) < 2:
-        plain = (F.col("known_format") == 1) | ((F.col("named") == 1) & (F.col("digit_share") > 0))
+        plain = _plainly_secret()
         return found.withColumn("probability", plain.cast("double")).withColumn("is_secret", plain)
-    share = max(1, -(-sum(counts.values()) // rows))
-    train = train.where(F.pmod(F.xxhash64("value", "before"), F.lit(share)) == 0)
-    train = train.withColumn("weight", F.when(F.col("label") == 1, 1 / counts[1.0]).otherwise(1 / counts[0.0])
-                             * sum(counts.values()))
+    # Each label is sampled for itself, so that rare secrets stay in, and weighs the same in all.
+    share = {label: max(1, -(-2 * n // rows)) for label, n in counts.items()}
+    by_label = lambda values: F.when(F.col("label") == 1, F.lit(values[1.0])).otherwise(F.lit(values[0.0]))
+    train = train.where(F.pmod(F.xxhash64("value", "before"), by_label(share)) == 0)
+    train = train.withColumn("weight", by_label({k: share[k] * sum(counts.values()) / n for k, n in counts.items()}))
     hide = F.pmod(F.xxhash64("before", "value"), F.lit(2)) == 0
     train = train.withColumns({c: F.when(hide, 0.0).otherwise(F.col(c)) for c in CONTEXT})
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
