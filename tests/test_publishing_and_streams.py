@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from support import data_root
 from wardflow.plans import publishing
+from wardflow.plans.monitoring import operational_events
 from wardflow.plans.serving import prediction_event_log
+from wardflow.sources.keyed_table import KeyedTable
+from wardflow.sources.sinks import current_version
 from wardflow.sources.tables import read_source
 from wardflow.streaming import streams
 
@@ -18,20 +21,37 @@ def odd():
     return os.path.join(data_root(), "odd")
 
 
-def test_merge_keeps_first_rows_and_is_idempotent(spark, tmp_path):
+def test_merge_keeps_first_rows_and_rewrites_only_changed_buckets(spark, tmp_path):
     schema = "admission_id string, v int, _source_file string, _source_row long"
-    first = spark.createDataFrame([("a", 1, "f", 0), ("b", 2, "f", 1), ("a", 3, "f", 2), (None, 9, "f", 3)], schema)
-    late = spark.createDataFrame([("b", 4, "f", 4), ("c", 5, "f", 5)], schema)
-    table = publishing.OutcomesTable(spark, str(tmp_path / "outcomes"))
-    table.merge(first)
-    once = sorted(tuple(r) for r in table.current().select("admission_id", "v").collect())
-    table.merge(first)
-    assert sorted(tuple(r) for r in table.current().select("admission_id", "v").collect()) == once
-    table.merge(late)
-    got = sorted(tuple(r) for r in table.current().select("admission_id", "v").collect())
-    one_shot = publishing.merge_first_rows(None, first.unionByName(late))
-    assert got == sorted(tuple(r) for r in one_shot.select("admission_id", "v").collect())
-    assert got == [("a", 1), ("b", 2), ("c", 5)]
+    first = spark.createDataFrame([(f"a{i}", i, "f", i) for i in range(40)] + [("a1", 99, "f", 50), (None, 9, "f", 51)],
+                                  schema)
+    late = spark.createDataFrame([("a2", 4, "f", 60), ("b", 5, "f", 61)], schema)
+    table = KeyedTable(spark, str(tmp_path / "outcomes"), "admission_id", buckets=8)
+
+    def rows():
+        return sorted((r[0], r[1]) for r in table.current().select("admission_id", "v").collect())
+
+    def folders():
+        return current_version(spark, table.path)["folders"]
+
+    assert table.current() is None
+    assert len(table.merge(first)) > 4
+    once, before = rows(), folders()
+    assert once == sorted((f"a{i}", i) for i in range(40))
+    assert table.merge(first) == set() and folders() == before
+    written = table.merge(late)
+    assert len(written) == 1  # a2 was known, so only the bucket of b changes
+    assert {b for b, folder in folders().items() if before.get(b) != folder} == {str(b) for b in written}
+    assert rows() == sorted(once + [("b", 5)])
+    # A row that comes earlier in source order replaces the one merged before.
+    table.merge(spark.createDataFrame([("b", 7, "e", 0)], schema))
+    assert ("b", 7) in rows() and len(rows()) == 41
+
+
+def test_merge_of_an_empty_batch_makes_an_empty_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "none"), "admission_id")
+    table.merge(spark.createDataFrame([], "admission_id string, _source_file string, _source_row long"))
+    assert table.current().count() == 0
 
 
 def test_merge_late_outcomes_equals_first_row_per_admission(spark, odd):
@@ -65,8 +85,7 @@ def test_build_publishes_then_reports_checks(spark, odd):
 
 
 def _batch_operational(spark, data_dir):
-    ev = read_source(spark, data_dir, "prediction_events").distinct().where(F.col("timestamp").isNotNull())
-    return streams.operational_windows(ev)
+    return streams.operational_hours(operational_events(spark, data_dir))
 
 
 def test_stream_operational_equals_batch_and_survives_restart(spark, odd, tmp_path):
@@ -101,20 +120,18 @@ def test_stream_scoring_equals_batch_event_log(spark, odd, tmp_path):
     assert sorted(map(str, got.select(*cols).collect())) == sorted(map(str, want.collect()))
 
 
-def test_stream_operational_resumes_when_new_files_land(spark, sf001, tmp_path):
-    # Files land in log order, as a serving log grows; lateness stays within
-    # the watermark, so nothing is dropped.
-    events = read_source(spark, sf001, "prediction_events", True)
-    cut = int(events.count() * 0.6)
-    first = events.where(F.col("_source_row") < cut).drop("_source_file", "_source_row")
-    second = events.where(F.col("_source_row") >= cut).drop("_source_file", "_source_row")
+def test_stream_operational_takes_events_and_repeats_however_late(spark, sf001, tmp_path):
+    # The latest events arrive first and some arrive again at the end, months out of order.
+    events = read_source(spark, sf001, "prediction_events").where("timestamp IS NULL OR day(timestamp) < 4")
+    late = events.where("timestamp < timestamp '2025-01-01'")
     data_dir = str(tmp_path / "data")
     log = f"{data_dir}/prediction_events.parquet"
-    first.write.parquet(log)
+    events.where("timestamp IS NULL OR timestamp >= timestamp '2025-01-01'").coalesce(1).write.parquet(log)
     out, ckpt = str(tmp_path / "w"), str(tmp_path / "c")
     streams.stream_operational(spark, data_dir, out, ckpt)
-    second.write.mode("append").parquet(log)
-    resumed = streams.stream_operational(spark, data_dir, out, ckpt)
-    cols = ["window_start", "events", "errors", "latency_p95"]
-    batch = _batch_operational(spark, sf001).select(*cols)
-    assert sorted(tuple(r) for r in resumed.select(*cols).collect()) == sorted(tuple(r) for r in batch.collect())
+    late.coalesce(1).write.mode("append").parquet(log)
+    events.where("hour(timestamp) = 5").coalesce(1).write.mode("append").parquet(log)
+    resumed = streams.stream_operational(spark, data_dir, out, ckpt, max_files_per_trigger=1)
+    want = sorted(map(tuple, _batch_operational(spark, data_dir).collect()))
+    assert len(want) > 50
+    assert sorted(tuple(r) for r in resumed.select(*streams.operational_hours(events).columns).collect()) == want

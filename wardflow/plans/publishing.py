@@ -9,9 +9,8 @@ published layers, and a failing check marks the build and (in strict mode)
 fails the job after publishing.
 
 ``merge_late_outcomes`` keeps a curated outcomes table with one row per
-admission: the row that comes first in source order.  A merge unions the
-current table with the incoming batch and keeps the first row per key, so
-re-running a batch changes nothing and two merges equal one load.
+admission: the row that comes first in source order.  A late batch rewrites
+only the buckets of the table in which a row changes.
 """
 
 from __future__ import annotations
@@ -28,10 +27,11 @@ from pyspark.sql import functions as F
 from wardflow.operators import curate
 from wardflow.operators.ordering import global_position
 from wardflow.plans.curated import DATASET_VERSION, CuratedBuild
+from wardflow.sources.keyed_table import KeyedTable
 from wardflow.sources.provenance import assert_verified, source_manifest, verify_checksums
 from wardflow.sources.provenance import ingest_with_provenance as ingest
 from wardflow.sources.sinks import new_run_dir, shared_root, stored
-from wardflow.sources.tables import CLINICAL_TABLES, SOURCE_KEYS, first_per_key, read_source
+from wardflow.sources.tables import CLINICAL_TABLES, SOURCE_KEYS, read_source
 
 SOURCE_TABLES = CLINICAL_TABLES + ("quality_issues",)
 
@@ -269,52 +269,16 @@ def query_view(spark: SparkSession, data_dir: str, view: str = "model_source_vie
 
 # --- late outcomes ------------------------------------------------------------
 
-def merge_first_rows(current: DataFrame | None, batch: DataFrame, key: str = "admission_id") -> DataFrame:
-    """Upsert keeping, per key, the row earliest in source order; NULL keys dropped."""
-    rows = batch if current is None else current.unionByName(batch)
-    return first_per_key(rows, [key])
-
-
-class OutcomesTable:
-    """A curated outcomes table kept as numbered versions in a folder; each
-    merge writes the next version, so a reader of a version never sees a
-    partial merge."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path.rstrip("/")
-
-    def versions(self) -> list[int]:
-        fs, p = _fs(self.spark, self.path)
-        if not fs.exists(p):
-            return []
-        return sorted(int(s.getPath().getName()[2:]) for s in fs.listStatus(p) if s.getPath().getName().startswith("v="))
-
-    def current(self) -> DataFrame | None:
-        v = self.versions()
-        return self.spark.read.parquet(f"{self.path}/v={v[-1]}") if v else None
-
-    def merge(self, batch: DataFrame) -> DataFrame:
-        merged = merge_first_rows(self.current(), batch)
-        nxt = (self.versions() or [0])[-1] + 1
-        merged.write.mode("errorifexists").parquet(f"{self.path}/v={nxt}")
-        return self.current()
-
-
 def merge_late_outcomes(spark: SparkSession, data_dir: str, late_share: float = 0.02,
                         table_path: str | None = None) -> DataFrame:
     """Load outcomes in two batches (the first 98% of source positions, then
     the late rest) into a curated outcomes table, merging each batch; the
     first batch is merged twice to show that a re-run changes nothing."""
     src = read_source(spark, data_dir, "outcomes", True)
-    n = src.count()
-    cut = int(n * (1 - Fraction(str(late_share))))
-    ranked = global_position(src, ["_source_file", "_source_row"], name="_pos").cache()
-    first = ranked.where(F.col("_pos") < cut).drop("_pos")
-    late = ranked.where(F.col("_pos") >= cut).drop("_pos")
-    table = OutcomesTable(spark, table_path or new_run_dir(spark, "curated_outcomes"))
-    table.merge(first)
-    table.merge(first)
-    out = table.merge(late)
-    return out.select("admission_id", "discharge_datetime", "length_of_stay_days",
-                      curate.governed_label(F.col("length_of_stay_days")).alias("governed_long_stay"))
-
+    cut = int(src.count() * (1 - Fraction(str(late_share))))
+    ranked = stored(global_position(src, ["_source_file", "_source_row"], name="_pos"), "outcome-batches")
+    table = KeyedTable(spark, table_path or new_run_dir(spark, "curated_outcomes"), "admission_id")
+    for batch in ("_pos < {}", "_pos < {}", "_pos >= {}"):
+        table.merge(ranked.where(batch.format(cut)).drop("_pos"))
+    return table.current().select("admission_id", "discharge_datetime", "length_of_stay_days",
+                                  curate.governed_label(F.col("length_of_stay_days")).alias("governed_long_stay"))

@@ -117,11 +117,12 @@ FROM d
 OPERATIONAL_METRICS_SQL = operational_sql("CAST(timezone('UTC', timestamp) AS DATE)", "day")
 
 STREAM_OPERATIONAL_SQL = f"""
-WITH ev AS (SELECT DISTINCT {_EVENT_COLUMNS} FROM prediction_events WHERE timestamp IS NOT NULL),
+WITH ev AS (SELECT DISTINCT {_EVENT_COLUMNS} FROM prediction_events
+       WHERE timestamp IS NOT NULL AND latency_ms >= 0 AND NOT isnan(latency_ms)),
 w AS (
   SELECT time_bucket(INTERVAL 1 HOUR, timestamp) AS window_start, count(*) AS events,
          count(*) FILTER (WHERE NOT coalesce(success, false)) AS errors,
-         quantile_cont(CASE WHEN NOT isnan(latency_ms) THEN latency_ms END, 0.95) AS latency_p95
+         quantile_cont(latency_ms, 0.95) AS latency_p95
   FROM ev GROUP BY 1)
 SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, events, errors, errors / events AS error_rate,
        latency_p95
