@@ -10,9 +10,10 @@ distinct scores per group first and then take running sums with
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -216,58 +217,56 @@ def select_threshold_by_cost(sweep: DataFrame, groups: Sequence[str], min_recall
         *groups, F.coalesce("_t", F.lit(fallback)).alias("threshold"), F.col("_t").isNotNull().alias("qualified"))
 
 
-def _poisson_one(u: Column) -> Column:
-    """Poisson(1) draw by inverse CDF of a uniform in [0, 1)."""
-    cdf, acc = [], 0.0
-    for k in range(12):
-        term = math.exp(-1.0) / math.factorial(k)
-        acc += term
-        cdf.append(acc)
-    expr = F.when(u < cdf[0], 0)
-    for k in range(1, len(cdf)):
-        expr = expr.when(u < cdf[k], k)
-    return expr.otherwise(len(cdf))
-
+BOOTSTRAP_METRICS = ("roc_auc", "average_precision", "recall", "precision", "brier")
 
-def uniform_hash(*parts: Column) -> Column:
-    """Deterministic uniform in [0, 1) from a hash of the parts, independent of partitioning."""
-    h = F.xxhash64(*parts)
-    return F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)
 
+SCORE_CELLS = 10_000
 
-BOOTSTRAP_METRICS = ("roc_auc", "average_precision", "recall", "precision", "brier")
 
-
-def bootstrap_intervals(df: DataFrame, groups: Sequence[str], row_key: str, label: str = "label", p: str = "p",
+def bootstrap_intervals(df: DataFrame, groups: Sequence[str], label: str = "label", p: str = "p",
                         threshold: float = 0.5, seed: int = 42, resamples: int = 50) -> DataFrame:
     """2.5th and 97.5th percentiles of five metrics over bootstrap resamples.
 
-    Resampling with replacement is done with Poisson(1) row weights drawn from
-    a hash of (seed, resample, row key), so results do not depend on
-    partitioning.  Resamples holding one class are skipped.  Only per
-    (group, resample) metrics, at most ``resamples`` values per group, are
-    fed to the exact percentile.
+    Rows are first counted per label and score, to 1/10,000, so a resample draws
+    counts and copies no row.  Scores in one such cell rank as ties, which moves a
+    metric by far less than its interval is wide; recall and precision are exact.
+    Resamples holding one class are skipped.
     """
     groups = list(groups)
-    rep = df.select(*groups, row_key, label, p,
-                    F.explode(F.sequence(F.lit(0), F.lit(resamples - 1))).alias("resample"))
-    rep = rep.withColumn("_w", _poisson_one(uniform_hash(F.lit(seed), F.col("resample"), F.col(row_key))).cast("long"))
-    rep = rep.where(F.col("_w") > 0)
-    keys = [*groups, "resample"]
-    conf = confusion_counts(rep, keys, label, p, threshold, weight=F.col("_w"))
-    r = rates(F.col("tp"), F.col("fp"), F.col("tn"), F.col("fn"))
-    conf = conf.select(*keys, r["recall"].alias("recall"), r["precision"].alias("precision"))
-    brier = rep.groupBy(*keys).agg(
-        (F.sum(F.col("_w") * F.pow(F.col(p) - F.col(label).cast("double"), 2)) / F.sum("_w")).alias("brier"))
-    rank = ranking_metrics(rep, keys, label, p, weight=F.col("_w"))
-    per = rank.join(conf, keys).join(brier, keys).where((F.col("positives") > 0) & (F.col("negatives") > 0))
-    long = per.select(*keys, F.explode(F.array(*[
-        F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in BOOTSTRAP_METRICS
-    ])).alias("m")).select(*keys, "m.metric", "m.value")
-    out = long.groupBy(*groups, "metric").agg(
-        F.percentile("value", F.array(F.lit(0.025), F.lit(0.975))).alias("_q"),
-        F.count(F.lit(1)).cast("int").alias("used"))
-    return out.select(*groups, "metric", F.col("_q")[0].alias("lower"), F.col("_q")[1].alias("upper"), "used")
+    y = F.col(label).cast("int")
+    cells = df.groupBy(*groups, F.floor(clip(F.col(p), 0.0, 1.0) * SCORE_CELLS).alias("cell"),
+                       (F.col(p) >= threshold).alias("flagged"), y.alias("y")).agg(
+        F.count("*").alias("n"), F.sum(F.pow(F.col(p) - y, 2)).alias("squared_error"))
+    kinds = ", ".join(f"{g} {df.schema[g].dataType.simpleString()}" for g in groups)
+
+    def intervals(key: tuple, counts: pd.DataFrame) -> pd.DataFrame:
+        values = _resampled_metrics(counts, seed, resamples)
+        bounds = np.percentile(values, [2.5, 97.5], axis=1).T if values.shape[1] else []
+        return pd.DataFrame([(*key, name, low, high, values.shape[1])
+                             for name, (low, high) in zip(BOOTSTRAP_METRICS, bounds)],
+                            columns=[*groups, "metric", "lower", "upper", "used"])
+
+    return cells.groupBy(*groups).applyInPandas(intervals, f"{kinds}, metric string, lower double, upper double, used int")
+
+
+def _resampled_metrics(cells: pd.DataFrame, seed: int, resamples: int) -> np.ndarray:
+    """One row per bootstrap metric and one column per resample that holds both classes."""
+    cells = cells.sort_values(["cell", "flagged", "y"], ascending=False)
+    n, y, flagged = (cells[c].to_numpy() for c in ("n", "y", "flagged"))
+    drawn = np.random.default_rng(seed).multinomial(n.sum(), n / n.sum(), size=resamples)
+    positives = (drawn * y).sum(axis=1)
+    drawn = drawn[(positives > 0) & (positives < n.sum())]
+    starts = np.flatnonzero(np.diff(cells["cell"].to_numpy(), prepend=-1))
+    pos, neg = (np.add.reduceat(drawn * side, starts, axis=1) for side in (y, 1 - y))
+    tp, fp = pos.cumsum(axis=1), neg.cumsum(axis=1)
+    total, others = tp[:, -1], fp[:, -1]
+    hits, alarms = (drawn * (y * flagged)).sum(axis=1), (drawn * flagged).sum(axis=1)
+    return np.array([
+        (neg * (tp - pos / 2)).sum(axis=1) / (total * others),
+        (pos * tp / np.maximum(tp + fp, 1)).sum(axis=1) / total,
+        hits / total,
+        hits / np.maximum(alarms, 1),
+        (drawn * (cells["squared_error"].to_numpy() / n)).sum(axis=1) / n.sum()])
 
 
 def subgroup_columns(age: str = "age", sex: str = "sex", decile: str = "deprivation_decile") -> dict[str, Column]:

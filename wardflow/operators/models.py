@@ -10,9 +10,9 @@ for logged scores and for freshly trained models.
 from __future__ import annotations
 
 import math
+import random
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from wardflow.functions.columns import logit
 from wardflow.operators import metrics
 from wardflow.operators.ordering import global_position
+from wardflow.sources.sinks import stored
 
 FAMILIES = ("logistic", "random_forest", "boosted_trees")
 
@@ -139,62 +140,52 @@ def fit_calibrators(validation: DataFrame, p: str = "p", label: str = "label",
     return table, cals, chosen
 
 
-def _permuted_average_precision(model: Model, ordered: DataFrame, feats: list[str], chunk: list[str], id_col: str,
-                                label: str, repeats: int, seed: int) -> DataFrame:
-    """Average precision per (feature, repeat) for the features in ``chunk``,
-    each permuted across rows with a seeded hash order."""
-    rows = ordered.select(
-        "*", F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.lit(r).alias("repeat"))
-                                 for f in chunk for r in range(1, repeats + 1)])).alias("_fr")).select(
-        "*", "_fr.feature", "_fr.repeat").drop("_fr")
-    keyed = rows.withColumn("_h", F.xxhash64(F.lit(seed), F.col("feature"), F.col("repeat"), F.col(id_col)))
-    shuffled = global_position(keyed.select("feature", "repeat", id_col, "_h"), ["_h", id_col],
-                               partition_cols=["feature", "repeat"], name="_src")
-    # Value of the feature on the row at each hash position.
-    donor_value = F.coalesce(*[F.when(F.col("feature") == f, F.col(f).cast("double")) for f in chunk])
-    donors = shuffled.join(rows.select("feature", "repeat", id_col, donor_value.alias("_v")),
-                           ["feature", "repeat", id_col]).select("feature", "repeat", F.col("_src").alias("_pos"), "_v")
-    permuted = rows.join(donors, ["feature", "repeat", "_pos"])
-    permuted = permuted.select(id_col, label, "feature", "repeat", *[
-        F.when(F.col("feature") == f, F.col("_v")).otherwise(F.col(f).cast("double")).alias(f) if f in chunk
-        else F.col(f).cast("double").alias(f) for f in feats])
-    scored = predict(model, assemble(permuted, feats)).select(
-        "feature", "repeat", F.col(label).cast("boolean").alias("_y"), F.col("probability_raw").alias("p"))
-    return metrics.ranking_metrics(scored, ["feature", "repeat"], "_y", "p").select(
-        "feature", "repeat", "average_precision")
-
-
 def permutation_importance(model: Model, validation: DataFrame, features: Sequence[str], id_col: str,
-                           label: str = "target", repeats: int = 20, seed: int = SEED,
-                           features_per_pass: int = 16) -> DataFrame:
+                           label: str = "target", repeats: int = 20, seed: int = SEED) -> DataFrame:
     """Drop in validation average precision when one feature's values are
     permuted across rows, per feature over seeded repeats.
 
-    A permutation is a join of row positions: rows ordered by id take the
-    value of the row with the same position in a seeded hash order.  Features
-    are taken ``features_per_pass`` at a time: each pass copies the
-    validation rows once per (feature, repeat) of its chunk, scores all
-    copies in one ``transform`` and evaluates them in one grouped ranking
-    job, so the largest shuffle is bounded by the chunk and not by the whole
-    feature list.  Only per-(feature, repeat) metric rows reach the driver.
+    Each repeat pairs every row with another by a seeded bijection on row positions
+    and tries the other row's values one feature at a time.  So rows move once a
+    repeat and not once a feature, nothing is sorted for a shuffle, and only rows
+    whose value really differs are scored again.
     """
     feats = list(features)
-    base = validation.select(id_col, label, *feats)
-    ordered = global_position(base, [id_col], name="_pos").persist(StorageLevel.MEMORY_AND_DISK)
-    base_scores = predict(model, assemble(ordered, feats)).select(
-        F.lit("__base__").alias("feature"), F.col(label).cast("boolean").alias("_y"),
-        F.col("probability_raw").alias("p"))
-    base_ap = metrics.ranking_metrics(base_scores, ["feature"], "_y", "p").first()["average_precision"]
-    spark = validation.sparkSession
-    rows = []
-    for i in range(0, len(feats), max(1, features_per_pass)):
-        chunk = feats[i:i + features_per_pass]
-        rows += [tuple(r) for r in _permuted_average_precision(
-            model, ordered, feats, chunk, id_col, label, repeats, seed).collect()]
-    ordered.unpersist()
-    ap = spark.createDataFrame(rows, "feature string, repeat int, average_precision double")
-    drops = ap.withColumn("_base", F.lit(base_ap))
-    out = drops.groupBy("feature").agg(F.avg(F.col("_base") - F.col("average_precision")).alias("mean_drop"),
-                                       F.stddev_pop(F.col("_base") - F.col("average_precision")).alias("std_drop"))
-    w = Window.orderBy(F.col("mean_drop").desc(), F.col("feature"))
-    return out.withColumn("rank", F.row_number().over(w).cast("int"))
+    rows = validation.select(id_col, F.col(label).cast("boolean").alias("y"),
+                             F.array(*[F.col(f).cast("double") for f in feats]).alias("x"))
+    rows = global_position(rows, [id_col]).withColumn("features", array_to_vector("x"))
+    rows = stored(predict(model, rows).select("position", "y", "x", F.col("probability_raw").alias("p")), "importance")
+    n = rows.count()
+    if not n:
+        raise ValueError("no validation rows to permute")
+    pairs = rows.select(F.col("x").alias("other"), F.explode(F.array(*[
+        F.struct(F.lit(r).alias("repeat"), ((F.lit(step) * F.col("position") + start) % n).alias("position"))
+        for r, (step, start) in enumerate(position_bijections(n, repeats, seed), 1)])).alias("to")).select(
+        "to.*", "other").join(rows, "position")
+    tries = pairs.select("*", F.explode(F.sequence(F.lit(0), F.lit(len(feats) - 1))).alias("k"))
+    same = F.col("x")[F.col("k")] == F.col("other")[F.col("k")]
+    swapped = F.transform("x", lambda value, i: F.when(i == F.col("k"), F.col("other")[i]).otherwise(value))
+    again = predict(model, tries.where(~same).select("k", "repeat", "y", array_to_vector(swapped).alias("features")))
+    scores = tries.where(same).select("k", "repeat", "y", "p").unionByName(
+        again.select("k", "repeat", "y", F.col("probability_raw").alias("p")))
+    base = metrics.ranking_metrics(rows.withColumn("k", F.lit(-1)), ["k"], "y").first()["average_precision"]
+    drop = F.lit(base) - F.col("average_precision")
+    out = metrics.ranking_metrics(scores, ["k", "repeat"], "y").groupBy("k").agg(
+        F.avg(drop).alias("mean_drop"), F.stddev_pop(drop).alias("std_drop"))
+    names = F.array(*[F.lit(f) for f in feats])
+    ranked = Window.orderBy(F.col("mean_drop").desc(), "feature")
+    return out.select(names[F.col("k")].alias("feature"), "mean_drop", "std_drop").withColumn(
+        "rank", F.row_number().over(ranked).cast("int"))
+
+
+def position_bijections(n: int, count: int, seed: int) -> list[tuple[int, int]]:
+    """Seeded (step, start) pairs; ``(step * i + start) % n`` maps the positions 0 to n - 1 onto themselves.
+
+    Steps are small enough for their products to fit a 64-bit number.
+    """
+    draw, found = random.Random(seed), []
+    while len(found) < count:
+        step = draw.randrange(1, max(2, min(n, 2 ** 62 // n)))
+        if math.gcd(step, n) == 1:
+            found.append((step, draw.randrange(n)))
+    return found

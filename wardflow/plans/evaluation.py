@@ -73,8 +73,7 @@ def calibration_line(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bootstrap_intervals(spark: SparkSession, data_dir: str, seed: int = 42, resamples: int = 50) -> DataFrame:
-    return metrics.bootstrap_intervals(scored_set(spark, data_dir), MODEL, "admission_id", seed=seed,
-                                       resamples=resamples)
+    return metrics.bootstrap_intervals(scored_set(spark, data_dir), MODEL, seed=seed, resamples=resamples)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
