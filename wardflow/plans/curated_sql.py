@@ -266,3 +266,20 @@ COMPARE_POPULATIONS_SQL = (
     + "SELECT admission_id, 'left_only' AS side FROM (SELECT * FROM left_keys EXCEPT SELECT * FROM right_keys)\n"
     + "UNION ALL\n"
     + "SELECT admission_id, 'right_only' FROM (SELECT * FROM right_keys EXCEPT SELECT * FROM left_keys)\n")
+
+TRACED_ADMISSIONS_SQL = _with("""
+SELECT r.admission_id, r.copy,
+       CASE WHEN r.admission_id IN (SELECT record_identifier FROM quality_issues
+                                    WHERE issue_type = 'duplicate_admission') THEN 'admission_quarantined'
+            WHEN r.copy > 1 THEN 'repeated'
+            WHEN r.patient_id IN (SELECT record_identifier FROM quality_issues
+                                  WHERE issue_type = 'duplicate_patient') THEN 'patient_quarantined'
+            WHEN r.patient_id NOT IN (SELECT patient_id FROM patients) THEN 'unknown_patient'
+            ELSE coalesce(a.first_reason, g.split) END AS fate
+FROM records r LEFT JOIN assessed a ON a.admission_id = r.admission_id
+LEFT JOIN gsplit g ON g.admission_id = r.admission_id
+""", more="""
+records AS (
+  SELECT admission_id, patient_id, row_number() OVER (PARTITION BY admission_id ORDER BY pos) AS copy
+  FROM (SELECT *, row_number() OVER () AS pos FROM admissions))
+""")

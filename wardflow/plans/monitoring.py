@@ -4,6 +4,8 @@ per-window review decision."""
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,14 +54,16 @@ def assemble_window_from(scores: DataFrame, model_source: DataFrame, outcomes: D
 class MonitoringRun:
     """One monitoring run over the windows of a data directory, or over ``windows`` where given.
 
+    They are compared with the windows of ``baseline_year``, or with the rows of ``baseline``.
+
     Each section is computed once and written under the run folder; status,
     alerts and decisions are derived from the written rows.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, baseline_year: str = "2024",
-                 windows: DataFrame | None = None):
+                 windows: DataFrame | None = None, baseline: DataFrame | None = None):
         self.spark, self.data_dir, self.baseline_year = spark, data_dir, baseline_year
-        self._windows = windows
+        self._windows, self._baseline = windows, baseline
 
     @cached_property
     def run_dir(self) -> str:
@@ -80,6 +84,8 @@ class MonitoringRun:
 
     @cached_property
     def baseline_rows(self) -> DataFrame:
+        if self._baseline is not None:
+            return self._baseline
         b = self.windows.where(F.col("window_id").startswith(self.baseline_year + "-"))
         n = b.count()
         if n < MIN_BASELINE_ROWS:
@@ -109,13 +115,13 @@ class MonitoringRun:
         return self.spark.createDataFrame(drift.schema_drift(WINDOW_SCHEMA, got.schema),
                                           "column_name string, issue string, status string")
 
-    def missingness(self) -> DataFrame:
+    def missingness(self, features: Sequence[str] = MONITORED) -> DataFrame:
         complete = F.lit(True)
-        for f in MONITORED:
+        for f in features:
             complete = complete & F.col(f).isNotNull()
         base_complete = self.baseline_rows.agg(F.avg(complete.cast("double"))).first()[0]
         ref = self.baseline().select("feature", "missing_rate")
-        return drift.missingness_drift(self.windows, ref, MONITORED, float(base_complete))
+        return drift.missingness_drift(self.windows, ref, features, float(base_complete))
 
     def numeric(self) -> DataFrame:
         return drift.numeric_drift(self.windows, self.baseline_rows, self.numeric_reference, NUMERIC)
@@ -169,17 +175,21 @@ class MonitoringRun:
 
     @cached_property
     def decisions(self) -> DataFrame:
-        agg = self.section_status.groupBy("window_id").agg(
-            F.count_if(F.col("status") == "critical").cast("int").alias("critical_sections"),
-            F.count_if(F.col("status") == "warning").cast("int").alias("warning_sections"),
-            F.max(F.when(F.col("section") == "schema", F.col("status"))).alias("_schema"),
-            F.max(F.when(F.col("section") == "performance", F.col("status"))).alias("_perf"))
-        decision = (F.when(F.col("_schema") == "critical", "invalid_window")
-                    .when(F.col("critical_sections") > 0, "review_required")
-                    .when(F.col("warning_sections") > 0, "review_recommended")
-                    .when(F.col("_perf") == "insufficient_evidence", "insufficient_evidence").otherwise("pass"))
-        out = agg.select("window_id", "critical_sections", "warning_sections", decision.alias("decision"))
-        return write_evidence({"decisions": out}, self.run_dir)["decisions"]
+        return write_evidence({"decisions": review_decisions(self.section_status)}, self.run_dir)["decisions"]
+
+
+def review_decisions(section_status: DataFrame) -> DataFrame:
+    """Counts of critical and warning sections per window and what its reviewer should do."""
+    agg = section_status.groupBy("window_id").agg(
+        F.count_if(F.col("status") == "critical").cast("int").alias("critical_sections"),
+        F.count_if(F.col("status") == "warning").cast("int").alias("warning_sections"),
+        F.max(F.when(F.col("section") == "schema", F.col("status"))).alias("_schema"),
+        F.max(F.when(F.col("section") == "performance", F.col("status"))).alias("_perf"))
+    decision = (F.when(F.col("_schema") == "critical", "invalid_window")
+                .when(F.col("critical_sections") > 0, "review_required")
+                .when(F.col("warning_sections") > 0, "review_recommended")
+                .when(F.col("_perf") == "insufficient_evidence", "insufficient_evidence").otherwise("pass"))
+    return agg.select("window_id", "critical_sections", "warning_sections", decision.alias("decision"))
 
 
 def _rank_to_status(rank):
@@ -242,10 +252,12 @@ def calibration_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def monitor_window(spark: SparkSession, data_dir: str, baseline_dir: str | None = None) -> DataFrame:
     """Decision per window.  Each section's rows, the de-duplicated alerts and
     the decisions are written under a fresh run folder; the baseline is written
-    once to ``baseline_dir`` (default: the shared folder) and kept on later runs."""
+    once to ``baseline_dir`` (default: a folder of this data in the shared folder) and
+    kept on later runs."""
     run = MonitoringRun(spark, data_dir)
     write_evidence({"alerts": alerts_from_sections(run.section_status)}, run.run_dir)
-    baseline_dir = baseline_dir or f"{shared_root(spark)}/monitoring_baseline"
+    folder = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    baseline_dir = baseline_dir or f"{shared_root(spark)}/monitoring_baseline/{folder}"
     if not path_exists(spark, baseline_dir):
         run.baseline().write.mode("errorifexists").parquet(baseline_dir)
     return run.decisions

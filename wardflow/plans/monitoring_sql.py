@@ -486,3 +486,26 @@ SELECT window_id,
        reasons
 FROM c
 """
+
+EXPLAIN_SCORE_SHIFT_SQL = "WITH " + WINDOW_CTES + """,
+levels AS (
+  SELECT window_id, probability AS p, 'admission_type' AS dimension, coalesce(admission_type, '__null__') AS level FROM win
+  UNION ALL SELECT window_id, probability, 'postcode_region', coalesce(postcode_region, '__null__') FROM win
+  UNION ALL SELECT window_id, probability, 'primary_diagnosis_group', coalesce(primary_diagnosis_group, '__null__')
+  FROM win),
+base AS (SELECT * FROM levels WHERE window_id LIKE '2024-%'),
+b AS (SELECT avg(p) AS b FROM base),
+cells AS (
+  SELECT w.window_id, l.dimension, l.level,
+         (SELECT count(*) FROM levels x WHERE x.window_id = w.window_id AND x.dimension = l.dimension AND x.level = l.level)
+           / (SELECT count(*) FROM win x WHERE x.window_id = w.window_id) AS ws,
+         (SELECT count(*) FROM base x WHERE x.dimension = l.dimension AND x.level = l.level)
+           / (SELECT count(*) FROM win WHERE window_id LIKE '2024-%') AS bs,
+         (SELECT avg(p) FROM levels x WHERE x.window_id = w.window_id AND x.dimension = l.dimension AND x.level = l.level) AS wm,
+         (SELECT avg(p) FROM base x WHERE x.dimension = l.dimension AND x.level = l.level) AS bm
+  FROM (SELECT DISTINCT window_id FROM win) w, (SELECT DISTINCT dimension, level FROM levels) l)
+SELECT window_id, dimension, level, ws AS window_share, bs AS baseline_share, wm AS window_mean, bm AS baseline_mean,
+       CASE WHEN bm IS NULL THEN ws * (wm - b) ELSE (ws - bs) * (bm - b) END AS mix_effect,
+       coalesce(ws * (wm - bm), 0) AS score_effect
+FROM cells, b WHERE ws > 0 OR bs > 0
+"""
