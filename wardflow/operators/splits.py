@@ -11,12 +11,12 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.columns import ntz_micros
 from wardflow.operators.ordering import global_position, running_totals
+from wardflow.sources.sinks import stored
 
 TRAIN_FRACTION = 0.6
 VALIDATION_FRACTION = 0.2
@@ -32,10 +32,8 @@ def split_grouped_temporal(rows: DataFrame, group_col: str = "patient_id", time_
     split ends empty, the last two groups become validation and test.  Fewer
     than three groups is an error.  Returns ``rows`` plus a ``split`` column.
     """
-    groups = (rows.groupBy(group_col)
-              .agg(F.min(time_col).alias("_first"), F.count(F.lit(1)).alias("_rows"))
-              .withColumn("_first_us", ntz_micros("_first"))
-              .persist(StorageLevel.MEMORY_AND_DISK))
+    groups = stored(rows.groupBy(group_col).agg(F.min(time_col).alias("_first"), F.count(F.lit(1)).alias("_rows"))
+                    .withColumn("_first_us", ntz_micros("_first")), "split-groups")
     totals = groups.agg(F.sum("_rows").alias("n"), F.count(F.lit(1)).alias("g")).first()
     n, n_groups = int(totals["n"] or 0), int(totals["g"] or 0)
     if n_groups < 3:
@@ -47,7 +45,7 @@ def split_grouped_temporal(rows: DataFrame, group_col: str = "patient_id", time_
     c = F.col("_rows_before")
     split = (F.when(c * lo.denominator < F.lit(n * lo.numerator), "train")
              .when(c * hi.denominator < F.lit(n * hi.numerator), "validation").otherwise("test"))
-    ranked = ranked.withColumn("split", split).persist(StorageLevel.MEMORY_AND_DISK)
+    ranked = stored(ranked.withColumn("split", split), "split-groups")
     present = {r["split"] for r in ranked.select("split").distinct().collect()}
     if len(present) < 3:
         last = F.col("_grp_before")
@@ -62,7 +60,7 @@ def split_row_temporal(rows: DataFrame, time_col: str = "admission_datetime", id
                        train: float = TRAIN_FRACTION, validation: float = VALIDATION_FRACTION,
                        **kw) -> DataFrame:
     """Strictly time-ordered split by row count; adds ``position`` and ``split``."""
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = stored(rows, "split-rows")
     n = rows.count()
     if n < 3:
         raise ValueError("at least three rows are needed for three non-empty splits")
@@ -74,21 +72,6 @@ def split_row_temporal(rows: DataFrame, time_col: str = "admission_datetime", id
         "split", F.when(pos < t, "train").when(pos < v, "validation").otherwise("test"))
 
 
-def split_by_early_groups(rows: DataFrame, group_col: str, order_cols: list[str],
-                          train_share: float = 0.7, **kw) -> DataFrame:
-    """Any group with a row among the first max(1, floor(share*N)) rows goes
-    wholly to train; the other groups go to validation."""
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    n = rows.count()
-    cut = max(1, math.floor(Fraction(str(train_share)) * n))
-    ranked = global_position(rows, order_cols, **kw)
-    early = (ranked.where(F.col("position") < cut).select(F.col(group_col).alias("_g")).distinct()
-             .withColumn("_early", F.lit(True)))
-    out = ranked.join(early, F.col(group_col).eqNullSafe(F.col("_g")), "left")
-    return out.withColumn("split", F.when(F.col("_early"), "train").otherwise("validation")).drop(
-        "_g", "_early", "position")
-
-
 def split_summary(assigned: DataFrame, group_col: str = "patient_id", time_col: str = "admission_datetime",
                   target_col: str = "target") -> DataFrame:
     return (assigned.groupBy("split").agg(
