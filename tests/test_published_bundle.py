@@ -58,3 +58,11 @@ def test_changed_splits_are_refused(spark):
     modelling.check_splits(rows.orderBy(F.desc("id")), marks)
     with pytest.raises(ValueError, match="fingerprints: test, train"):
         modelling.check_splits(rows.withColumn("x", F.when(F.col("x") != 2, 9).otherwise(2)), marks)
+
+
+def test_importance_uses_the_preprocessing_of_the_bundle(spark, sf001, no_training, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("preprocessing was fitted again")
+    monkeypatch.setattr(modelling.FeatureState, "fit", refuse)
+    rows = modelling.permutation_importance(spark, sf001, repeats=1).collect()
+    assert sorted(r.feature for r in rows) == sorted(modelling.current_bundle(spark, sf001).features)
