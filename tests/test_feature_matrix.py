@@ -5,6 +5,7 @@ import pytest
 
 from wardflow.operators import models
 from wardflow.operators.features import FeatureState
+from wardflow.plans.modelling import MODEL_CLASSES
 
 STATE = FeatureState({"age": (50.0, 40.0, 10.0)}, {"weekend": True}, {
     "source": ["Home", "__missing__", "home", "walk-in"], "sex": ["f", "m"]})
@@ -31,7 +32,7 @@ def test_matrix_does_not_widen_with_levels(spark):
 
 
 @pytest.mark.parametrize("family", ["random_forest", "boosted_trees"])
-def test_trees_work_on_columns_that_can_fill_a_leaf(spark, family):
+def test_trees_work_on_columns_that_can_fill_a_leaf(spark, tmp_path, family):
     rng = np.random.default_rng(3)
     levels = [f"text {i:03d}" for i in range(200)]
     state = FeatureState({"age": (0.0, 0.0, 1.0)}, {}, {"source": ["home", *levels]})
@@ -43,4 +44,6 @@ def test_trees_work_on_columns_that_can_fill_a_leaf(spark, family):
     assert models.columns_read(model, names)[1] == ["age", "source__home"]
     found = dict(models.importance_rows(model, names))
     assert list(found) == names and np.isclose(sum(found.values()), 1) and found["source__home"] > 0
-    assert models.predict(model, train).count() == 600
+    model.write().save(f"{tmp_path}/model")
+    again = MODEL_CLASSES[family].load(f"{tmp_path}/model")
+    assert models.predict(again, train).collect() == models.predict(model, train).collect()
