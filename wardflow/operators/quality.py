@@ -251,8 +251,8 @@ def row_digest(df: DataFrame) -> Column:
                                           for c in df.columns]), 256)
 
 
-def table_fingerprint(df: DataFrame) -> DataFrame:
-    """Order-independent content fingerprint computed in one parallel aggregation.
+def table_fingerprint(df: DataFrame, *by: str) -> DataFrame:
+    """Order-independent content fingerprint, of each group of ``by`` if given, in one parallel aggregation.
 
     Each row's SHA-256 digest is split into eight 32-bit words; the table's
     fingerprint is the SHA-256 of the row count and the eight word sums.
@@ -260,11 +260,11 @@ def table_fingerprint(df: DataFrame) -> DataFrame:
     repeated or changed row changes the sums.  Partial aggregation means no
     task or driver ever holds more than one partial sum per partition.
     """
-    d = df.select(row_digest(df).alias("_d"))
+    d = df.select(*by, row_digest(df).alias("_d"))
     words = [F.conv(F.substring("_d", 1 + 8 * i, 8), 16, 10).cast("decimal(38,0)") for i in range(8)]
-    sums = d.agg(F.count(F.lit(1)).alias("row_count"),
-                 *[F.sum(w).alias(f"_s{i}") for i, w in enumerate(words)])
-    return sums.select("row_count", F.sha2(F.concat_ws(
+    sums = d.groupBy(*by).agg(F.count(F.lit(1)).alias("row_count"),
+                              *[F.sum(w).alias(f"_s{i}") for i, w in enumerate(words)])
+    return sums.select(*by, "row_count", F.sha2(F.concat_ws(
         "|", F.col("row_count").cast("string"), *[F.col(f"_s{i}").cast("string") for i in range(8)]),
         256).alias("fingerprint"))
 
