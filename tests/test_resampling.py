@@ -61,3 +61,18 @@ def test_permutation_importance_equals_rescoring_of_permuted_rows(spark):
     assert np.isclose(got["x"].mean_drop, np.mean(drops)) and np.isclose(got["x"].std_drop, np.std(drops))
     assert got["x"]["rank"] == 1 and got["x"].mean_drop > 0.05
     assert (got["z"].mean_drop, got["z"].std_drop, got["z"]["rank"]) == (0, 0, 2)
+
+
+def test_permuted_rows_are_dealt_out_by_their_number(spark, monkeypatch):
+    train = spark.range(60).selectExpr("id AS admission_id", "id % 3 = 0 AS target", "double(id % 3 = 0) AS y", "id % 5 AS x", "id % 7 AS z")
+    model = DecisionTreeClassifier(labelCol="y", maxDepth=2).fit(models.assemble(train, ["x", "z"]))
+    ranked, parts = metrics.ranking_metrics, []
+
+    def watched(scores, *args, **kw):
+        parts.append(scores.rdd.getNumPartitions())
+        return ranked(scores, *args, **kw)
+
+    monkeypatch.setattr(metrics, "ranking_metrics", watched)
+    monkeypatch.setattr(models, "TRIES_PER_TASK", 40)
+    models.permutation_importance(model, train, ["x", "z"], "admission_id", repeats=4)
+    assert parts[-1] >= 60 * 4 * 2 / 40
