@@ -79,3 +79,21 @@ def test_categorical_drift_js_and_new_levels(spark):
         js += 0.5 * e[k] * math.log2(e[k] / m) + 0.5 * a[k] * math.log2(a[k] / m)
     assert got["js"] == pytest.approx(js, rel=1e-9)
     assert list(got["new_levels"]) == ["c"]
+
+
+def test_numeric_drift_reads_each_sample_once(spark):
+    """Bins, totals, ranks and quantiles all come from the values counted first."""
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    window, base = _frames(spark, [float(v) for v in range(60)], [float(v) for v in range(30, 70)])
+    reference = drift.numeric_baseline(base, ["x"])
+    windows = window.mapInArrow(counted, window.schema)
+    result = drift.numeric_drift(windows, base, reference, ["x"])
+    before = reads.value
+    result.collect()
+    assert reads.value - before <= 2 * 40  # the list of windows, for the bins and for the result

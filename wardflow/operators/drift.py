@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from wardflow.functions.columns import grade, risk_band, worst_status
 from wardflow.operators import metrics
 from wardflow.operators.ordering import exact_percentiles, percentiles_of_counts, running_totals
+from wardflow.sources.sinks import stored
 
 EPS = 1e-8
 NULL_LEVEL = "__null__"
@@ -102,38 +103,38 @@ def numeric_drift(windows: DataFrame, baseline_rows: DataFrame, reference: DataF
     pairs = windows.select("window_id").distinct().select("window_id", F.explode(
         F.array(*[F.lit(f) for f in features])).alias("feature"))
 
+    # Both samples collapse to (value, rows) and are ranked in one pass.  The baseline is a group of its own,
+    # under a window id that no month can take.  It also lists the windows' values, with no rows, so that
+    # its distribution can be read at each of them.  Every figure below comes from these rows.
+    w_counts = w_long.groupBy("window_id", "feature", "value").agg(F.count(F.lit(1)).alias("_cnt"))
+    b_counts = (b_long.withColumn("_cnt", F.lit(1).cast("long"))
+                .unionByName(w_counts.select("feature", "value", F.lit(0).cast("long").alias("_cnt")))
+                .groupBy("feature", "value").agg(F.sum("_cnt").alias("_cnt")))
+    ranked = stored(running_totals(w_counts.unionByName(b_counts.withColumn("window_id", F.lit(BASELINE_GROUP))),
+                                   ["value"], {"_cnt": F.col("_cnt")}, ["window_id", "feature"]), "drift-values")
+    w_ranked, b_ranked = (ranked.where(side) for side in (
+        F.col("window_id") != BASELINE_GROUP, F.col("window_id") == BASELINE_GROUP))
+
     # PSI over the baseline edges, every bin present on both sides.
     bins = pairs.join(ref, "feature").select("window_id", "feature", F.explode(
         F.sequence(F.lit(0), F.size("edges") - 2)).alias("bin"))
-    w_bins = w_long.join(ref.select("feature", "edges"), "feature").groupBy(
-        "window_id", "feature", bin_with_edges(F.col("value"), F.col("edges")).alias("bin")).agg(
-        F.count(F.lit(1)).alias("a_n"))
-    b_bins = b_long.join(ref.select("feature", "edges"), "feature").groupBy(
-        "feature", bin_with_edges(F.col("value"), F.col("edges")).alias("bin")).agg(F.count(F.lit(1)).alias("e_n"))
-    w_tot = w_long.groupBy("window_id", "feature").agg(F.count(F.lit(1)).alias("a_total"),
-                                                       F.avg("value").alias("w_mean"))
-    b_tot = b_long.groupBy("feature").agg(F.count(F.lit(1)).alias("e_total"))
+    bin_of = bin_with_edges(F.col("value"), F.col("edges")).alias("bin")
+    edges = ref.select("feature", "edges")
+    w_bins = w_ranked.join(edges, "feature").groupBy("window_id", "feature", bin_of).agg(F.sum("_cnt").alias("a_n"))
+    b_bins = b_ranked.join(edges, "feature").groupBy("feature", bin_of).agg(F.sum("_cnt").alias("e_n"))
+    w_tot = w_ranked.groupBy("window_id", "feature").agg(
+        F.sum("_cnt").alias("a_total"), (F.sum(F.col("value") * F.col("_cnt")) / F.sum("_cnt")).alias("w_mean"))
+    b_tot = b_ranked.groupBy("feature").agg(F.sum("_cnt").alias("e_total")).where(F.col("e_total") > 0)
     psi_in = (bins.join(w_bins, ["window_id", "feature", "bin"], "left").join(b_bins, ["feature", "bin"], "left")
               .join(w_tot, ["window_id", "feature"], "left").join(b_tot, "feature", "left")
               .fillna(0, ["a_n", "e_n"]))
     psi = psi_from_counts(psi_in.where((F.col("a_total") > 0) & (F.col("e_total") > 0)), ["window_id", "feature"])
 
-    # Both samples collapse to (value, rows) and are ranked in one pass.  The baseline is a group of its own,
-    # under a window id that no month can take.  It also lists the windows' values, with no rows, so that
-    # its distribution can be read at each of them.
-    w_counts = w_long.groupBy("window_id", "feature", "value").agg(F.count(F.lit(1)).alias("_cnt"))
-    b_counts = (b_long.withColumn("_cnt", F.lit(1).cast("long"))
-                .unionByName(w_counts.select("feature", "value", F.lit(0).cast("long").alias("_cnt")))
-                .groupBy("feature", "value").agg(F.sum("_cnt").alias("_cnt")))
-    ranked = running_totals(w_counts.unionByName(b_counts.withColumn("window_id", F.lit(BASELINE_GROUP))), ["value"],
-                            {"_cnt": F.col("_cnt")}, ["window_id", "feature"])
-
     # KS: between two values of a window only the baseline's distribution moves, so the largest gap
     # is found at a window value or just below one.
     below, up_to = F.col("_cnt_before"), F.col("_cnt_before") + F.col("_cnt")
-    b_cdf = ranked.where(F.col("window_id") == BASELINE_GROUP).select(
-        "feature", "value", below.alias("e_below"), up_to.alias("e_up_to"))
-    cdf = (ranked.where(F.col("window_id") != BASELINE_GROUP).join(b_cdf, ["feature", "value"])
+    b_cdf = b_ranked.select("feature", "value", below.alias("e_below"), up_to.alias("e_up_to"))
+    cdf = (w_ranked.join(b_cdf, ["feature", "value"])
            .join(w_tot.select("window_id", "feature", "a_total"), ["window_id", "feature"]).join(b_tot, "feature"))
     gap = F.greatest(F.abs(F.col("e_below") / F.col("e_total") - below / F.col("a_total")),
                      F.abs(F.col("e_up_to") / F.col("e_total") - up_to / F.col("a_total")))
