@@ -47,3 +47,17 @@ def test_trees_work_on_columns_that_can_fill_a_leaf(spark, tmp_path, family):
     model.write().save(f"{tmp_path}/model")
     again = MODEL_CLASSES[family].load(f"{tmp_path}/model")
     assert models.predict(again, train).collect() == models.predict(model, train).collect()
+
+
+def test_training_rows_are_dealt_out_evenly(spark):
+    least, most = models.TRAINING_ROWS_PER_TASK
+    cores = spark.sparkContext.defaultParallelism
+
+    def parts(n: int) -> list[int]:
+        uneven = spark.range(n, numPartitions=1).unionByName(spark.range(0, numPartitions=50))
+        return models.dealt_out(uneven, n).rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+
+    assert parts(100) == [100]
+    sizes = parts(cores * least)
+    assert len(sizes) == cores and max(sizes) - min(sizes) <= cores
+    assert models.dealt_out(spark.range(1), 3 * cores * most).rdd.getNumPartitions() == 3 * cores
