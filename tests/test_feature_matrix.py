@@ -61,3 +61,9 @@ def test_training_rows_are_dealt_out_evenly(spark):
     sizes = parts(cores * least)
     assert len(sizes) == cores and max(sizes) - min(sizes) <= cores
     assert models.dealt_out(spark.range(1), 3 * cores * most).rdd.getNumPartitions() == 3 * cores
+
+
+def test_no_core_waits_for_a_last_part_of_the_training_rows(spark):
+    cores, most = spark.sparkContext.defaultParallelism, models.TRAINING_ROWS_PER_TASK[1]
+    assert cores > 1
+    assert models.dealt_out(spark.range(1), cores * most + 1).rdd.getNumPartitions() == 2 * cores
